@@ -33,44 +33,43 @@ def _as_layers(layers) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(np.asarray(w, dtype=np.float64), np.asarray(b, dtype=np.float64)) for w, b in layers]
 
 
-def reconstruct_columns(inputs: list[Column], layers) -> list[Column]:
-    """Column expressions for the network's outputs (used layer by layer)."""
-    xs = inputs
+def _literal_matrix(w: np.ndarray) -> Column:
+    return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in w])
+
+
+def layer_column(x: Column, w: np.ndarray, b: np.ndarray) -> Column:
+    """One dense ReLU layer as an array expression: max(0, b_j + sum_i w_ji x_i)."""
+    weights = _literal_matrix(w)
+    bias = F.array(*[F.lit(float(v)) for v in b])
+    return F.transform(
+        weights,
+        lambda row, j: F.greatest(
+            F.lit(0.0),
+            bias[j] + F.aggregate(F.zip_with(row, x, lambda wi, xi: wi * xi), F.lit(0.0), lambda acc, y: acc + y),
+        ),
+    )
+
+
+def reconstruct_column(x: Column, layers) -> Column:
+    """The network's output array for the input array ``x``."""
     for w, b in _as_layers(layers):
-        outs = []
-        for j in range(w.shape[0]):
-            acc = F.lit(float(b[j]))
-            for i in range(w.shape[1]):
-                acc = acc + F.lit(float(w[j, i])) * xs[i]
-            outs.append(F.greatest(F.lit(0.0), acc))
-        xs = outs
-    return xs
+        x = layer_column(x, w, b)
+    return x
+
+
+def squared_error(a: Column, b: Column) -> Column:
+    """Mean of the squared element differences of two equal-length arrays."""
+    total = F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, y: acc + y)
+    return total / F.size(a).cast("double")
 
 
 def reconstruct(df: DataFrame, layers, input_col: str = "sequence", output_col: str = "reconstruction",
                 error_col: str | None = "error") -> DataFrame:
     """Add the reconstruction (array) and its mean squared error to each row."""
-    layers = _as_layers(layers)
-    width = layers[0][0].shape[1]
-    keep = df.columns
-    inputs = [f"__x{i}" for i in range(width)]
-    cur = df.select(*keep, *[F.col(input_col)[i].alias(n) for i, n in enumerate(inputs)])
-    names = inputs
-    # One projection per layer, so each unit is computed once.
-    for li, (w, b) in enumerate(layers):
-        outs = reconstruct_columns([F.col(n) for n in names], [(w, b)])
-        new = [f"__l{li}_{j}" for j in range(len(outs))]
-        cur = cur.select(*keep, *inputs, *[o.alias(n) for o, n in zip(outs, new)])
-        names = new
-    rec = F.array(*[F.col(n) for n in names])
-    out = cur.withColumn(output_col, rec)
+    out = df.withColumn(output_col, reconstruct_column(F.col(input_col), layers))
     if error_col:
-        sq = None
-        for i in range(width):
-            d = F.col(f"__x{i}") - F.col(names[i])
-            sq = d * d if sq is None else sq + d * d
-        out = out.withColumn(error_col, sq / F.lit(float(width)))
-    return out.select(*keep, output_col, *([error_col] if error_col else []))
+        out = out.withColumn(error_col, squared_error(F.col(input_col), F.col(output_col)))
+    return out
 
 
 # --------------------------------------------------------------------------- training

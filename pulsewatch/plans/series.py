@@ -103,7 +103,11 @@ def series_anomaly_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _training_windows(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
     windows = sequences.sliding_windows(points if points is not None else series_points(spark, root), size=WINDOW)
-    return materialize(spark, windows, "windows").persist()
+    stored = materialize(spark, windows, "windows")
+    # Each epoch is one job over these rows; a few hundred thousand windows
+    # per task keeps per-task overhead small at any size.
+    parts = max(1, -(-stored.count() // 200_000))
+    return stored.coalesce(parts).persist()
 
 
 def _fit_from_stored(spark: SparkSession, root: str, epochs: int = 100):

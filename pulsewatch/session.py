@@ -57,6 +57,7 @@ def local_spark(cores: int = 8, shuffle_partitions: int = 8, app: str = "pulsewa
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
     )
