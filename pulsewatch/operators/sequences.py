@@ -67,6 +67,8 @@ def sliding_windows(
     Output: ``series_id, pos`` (first point), ``end_pos`` (last point) and
     ``sequence`` (the values in order).
     """
+    # A window must fit in its own chunk plus the copied head of the next.
+    chunk = max(chunk, size)
     numbered = row_numbers(points.select("series_id", "pos", value))
     home = _floor_div(F.col("__idx"), chunk)
     spill = (F.pmod(F.col("__idx"), F.lit(chunk)) < size - 1) & (home > 0)
