@@ -262,3 +262,27 @@ def train_forest_job(spark: SparkSession, root: str, registry: str | None = None
     return _evaluate(model, {"train": train, "test": test}).withColumns(
         {"version": F.lit(version).cast("bigint"), "model_path": F.lit(path), "threshold": F.lit(model.threshold)}
     )
+
+
+# Reference SQL (DuckDB) for the stage resolution; tests compare with it.
+CURRENT_MODEL_STAGES_SQL = """
+WITH ev AS (
+  SELECT e.event_id, e.model_name, e.version, lower(trim(e.stage)) AS stage, e.changed_at
+  FROM stage_events e
+  WHERE EXISTS (SELECT 1 FROM model_versions v WHERE v.model_name = e.model_name AND v.version = e.version)),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY changed_at DESC, event_id DESC) AS rn
+    FROM ev) WHERE rn = 1),
+displaced AS (
+  SELECT l.model_name, l.version, min(p.changed_at) AS archived_at
+  FROM last l JOIN ev p
+    ON p.model_name = l.model_name AND p.version <> l.version AND p.stage = 'production'
+   AND (p.changed_at > l.changed_at OR (p.changed_at = l.changed_at AND p.event_id > l.event_id))
+  WHERE l.stage = 'production'
+  GROUP BY l.model_name, l.version)
+SELECT l.model_name, l.version,
+       CASE WHEN d.archived_at IS NULL THEN l.stage ELSE 'archived' END AS stage,
+       coalesce(d.archived_at, l.changed_at) AS changed_at
+FROM last l LEFT JOIN displaced d USING (model_name, version)
+"""

@@ -174,3 +174,13 @@ def json_sink_job(spark: SparkSession, root: str, out_dir: str | None = None) ->
     from pulsewatch.session import new_work_dir
 
     return json_sink(spark, labelled_readings(spark, root), out_dir or new_work_dir(spark, "json-sink"))
+
+
+# Reference SQL (DuckDB) for the file inventory, over the landed lines table.
+LANDED_FILE_INVENTORY_SQL = """
+SELECT file_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE length(line) > 0)::BIGINT AS records,
+       max(octet_length(encode(line)))::BIGINT AS max_line_bytes
+FROM landing_lines
+GROUP BY file_name
+"""

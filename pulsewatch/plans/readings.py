@@ -143,3 +143,78 @@ def rescued_field_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("file_name").alias("files"),
         F.min("shortest").getField("value_text").alias("example"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs whose
+# result plain SQL can state; tests compare the jobs with these.
+READING_TIME_SQL = (
+    "CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{1,6}}$') "
+    "THEN try_strptime(rpad({col}, 26, '0'), '%Y-%m-%d %H:%M:%S.%f') END"
+)
+
+PARSED_READING_TIMES_SQL = f"""
+SELECT reading_id, source_file, timestamp, {READING_TIME_SQL.format(col='timestamp')} AS ts
+FROM device_readings
+"""
+
+READING_EPOCH_SECONDS_SQL = f"""
+SELECT reading_id, source_file,
+       CAST(floor(epoch_us({READING_TIME_SQL.format(col='timestamp')}) / 1000000) AS BIGINT) AS epoch
+FROM device_readings
+"""
+
+LATEST_READINGS_SQL = """
+SELECT DISTINCT ON (reading_id) reading_id, source_file, timestamp, device_id, user_id,
+       calories_burnt, miles_walked, num_steps
+FROM device_readings
+ORDER BY reading_id, source_file DESC
+"""
+
+READING_QUARANTINE_SQL = f"""
+SELECT reading_id, source_file,
+       CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason
+FROM (
+  SELECT reading_id, source_file,
+         CASE WHEN {READING_TIME_SQL.format(col='timestamp')} IS NULL THEN 'timestamp'
+              WHEN device_id IS NULL THEN 'device_id'
+              WHEN calories_burnt IS NULL OR miles_walked IS NULL OR num_steps IS NULL THEN 'measure_null'
+              WHEN calories_burnt < 0 OR miles_walked < 0 OR num_steps < 0 THEN 'measure_negative'
+         END AS reason
+  FROM device_readings)
+"""
+
+LATE_READINGS_PER_FILE_SQL = f"""
+WITH timed AS (
+  SELECT source_file, {READING_TIME_SQL.format(col='timestamp')} AS ts FROM device_readings),
+usable AS (SELECT * FROM timed WHERE ts IS NOT NULL),
+per_file AS (SELECT source_file, max(ts) AS file_max FROM usable GROUP BY source_file),
+marks AS (
+  SELECT source_file,
+         max(file_max) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM per_file)
+SELECT u.source_file, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE u.ts < m.mark)::BIGINT AS late,
+       max(CASE WHEN u.ts < m.mark THEN (epoch_us(m.mark) - epoch_us(u.ts)) / 1000000.0 END)::DOUBLE AS max_late_seconds
+FROM usable u JOIN marks m USING (source_file)
+GROUP BY u.source_file
+"""
+
+LABELLED_ANOMALY_HOURS_SQL = f"""
+WITH flagged AS (
+  SELECT device_id, {READING_TIME_SQL.format(col='timestamp')} AS ts
+  FROM labelled_readings WHERE anomaly = -1)
+SELECT device_id, date_trunc('hour', ts) AS hour, count(DISTINCT ts)::BIGINT AS anomaly_count
+FROM flagged WHERE ts IS NOT NULL AND device_id IS NOT NULL
+GROUP BY device_id, date_trunc('hour', ts)
+HAVING count(DISTINCT ts) > 2
+ORDER BY hour, device_id
+"""
+
+BATCH_ANOMALY_RATE_SQL = """
+SELECT batch_id, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE anomaly = -1)::BIGINT AS anomalies,
+       (count(*) * 5 // 1000)::BIGINT AS expected,
+       count(*) FILTER (WHERE anomaly = -1) = count(*) * 5 // 1000 AS ok
+FROM labelled_readings
+GROUP BY batch_id
+"""

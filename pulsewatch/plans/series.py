@@ -158,3 +158,24 @@ def autoencoder_series_job(spark: SparkSession, root: str, registry: str | None
         "series_id", "pos", "end_pos", "error", "threshold",
         F.lit(final_loss).alias("final_loss"), F.lit(path).alias("model_path"),
     )
+
+
+# Reference SQL (DuckDB) for planted spikes and windows; tests compare with it.
+SPIKED_POINTS_SQL = """
+SELECT p.series_id, p.pos, p.value + coalesce(o.delta, 0.0) AS value
+FROM series_points p
+LEFT JOIN (SELECT series_id, pos, sum(delta) AS delta FROM spike_offsets GROUP BY series_id, pos) o
+  USING (series_id, pos)
+"""
+
+SERIES_WINDOWS_SQL = """
+WITH w AS (
+  SELECT series_id, pos, lead(pos, 9) OVER s AS end_pos, lead(pos, 10) OVER s AS next_pos,
+         [value, lead(value, 1) OVER s, lead(value, 2) OVER s, lead(value, 3) OVER s, lead(value, 4) OVER s,
+          lead(value, 5) OVER s, lead(value, 6) OVER s, lead(value, 7) OVER s, lead(value, 8) OVER s,
+          lead(value, 9) OVER s] AS sequence
+  FROM series_points
+  WINDOW s AS (PARTITION BY series_id ORDER BY pos))
+SELECT series_id, pos, end_pos, sequence FROM w
+WHERE next_pos IS NOT NULL AND list_count(sequence) = 10
+"""
