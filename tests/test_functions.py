@@ -10,6 +10,7 @@ def _utc(*a):
 
 
 def test_parse_reading_time_cases(spark):
+    # Malformed times below are made up for the test.
     rows = [
         ("2025-03-01 10:00:00.123456", _utc(2025, 3, 1, 10, 0, 0, 123456)),
         ("2025-03-01 10:00:00.12", _utc(2025, 3, 1, 10, 0, 0, 120000)),

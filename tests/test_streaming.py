@@ -18,11 +18,13 @@ def _land(folder, name, lines):
 
 
 def _lines(k, n=20):
+    """Made-up readings for the test."""
     return [GOOD.format(m=i % 60, d=k, s1=10.0 + i, s2=0.5 + i / 100, s3=200 + i) for i in range(n)]
 
 
 def test_stream_equals_batch_and_restart_adds_nothing(spark, tmp_dir):
     land, out, ck = (os.path.join(tmp_dir, p) for p in ("landing", "out", "ck"))
+    # An empty line, a drifting record and a truncated one, made up for the test.
     _land(land, "part-00000.json.gz", _lines(1) + ["", '{"device_id":"x","extra":1}', "{broken"])
     landing.stream_readings(spark, land, out, ck, max_files=1)
     _land(land, "part-00001.json.gz", _lines(2))
