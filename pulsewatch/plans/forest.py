@@ -286,3 +286,13 @@ SELECT l.model_name, l.version,
        coalesce(d.archived_at, l.changed_at) AS changed_at
 FROM last l LEFT JOIN displaced d USING (model_name, version)
 """
+
+# The stored forests' signature is (signal_1, signal_2, signal_3, epoch).
+SIGNATURE_FEATURES_SQL = """
+SELECT row_id, CAST(signal_1 AS DOUBLE) AS signal_1, CAST(signal_2 AS DOUBLE) AS signal_2,
+       CAST(signal_3 AS DOUBLE) AS signal_3,
+       CAST(floor(epoch_us(CASE WHEN regexp_matches(timestamp,
+            '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}$')
+            THEN try_strptime(rpad(timestamp, 26, '0'), '%Y-%m-%d %H:%M:%S.%f') END) / 1000000) AS DOUBLE) AS epoch
+FROM labelled_readings
+"""

@@ -218,3 +218,10 @@ SELECT batch_id, count(*)::BIGINT AS rows,
 FROM labelled_readings
 GROUP BY batch_id
 """
+
+LABELLED_FEATURES_SQL = f"""
+SELECT row_id, signal_1, signal_2, signal_3,
+       CAST(floor(epoch_us({READING_TIME_SQL.format(col='timestamp')}) / 1000000) AS BIGINT) AS epoch,
+       anomaly AS label
+FROM labelled_readings
+"""

@@ -21,6 +21,8 @@ CASES = [
     (readings.hourly_device_anomalies, readings.LABELLED_ANOMALY_HOURS_SQL),
     (readings.per_batch_anomaly_rate, readings.BATCH_ANOMALY_RATE_SQL),
     (forest.current_model_stages, forest.CURRENT_MODEL_STAGES_SQL),
+    (readings.feature_projection, readings.LABELLED_FEATURES_SQL),
+    (forest.conform_to_signature, forest.SIGNATURE_FEATURES_SQL),
     (series.inject_spikes, series.SPIKED_POINTS_SQL),
     (series.sliding_sequences, series.SERIES_WINDOWS_SQL),
 ]
