@@ -145,6 +145,17 @@ def rescued_field_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fault_burst_report(spark: SparkSession, root: str) -> DataFrame:
+    """Device-hours with four or more readings at eight times the device's typical steps.
+
+    Faulty sensors send short bursts of wildly high step counts; listing
+    them per device and hour separates hardware faults from the injected
+    anomalies the models are trained on.
+    """
+    df = labelled_readings(spark, root).select("device_id", "timestamp", F.col("signal_3").alias("num_steps"))
+    return prepare.fault_bursts(df)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for jobs whose
 # result plain SQL can state; tests compare the jobs with these.
 READING_TIME_SQL = (
@@ -225,3 +236,4 @@ SELECT row_id, signal_1, signal_2, signal_3,
        anomaly AS label
 FROM labelled_readings
 """
+
