@@ -16,40 +16,40 @@ from pulsewatch.llm.personal_data import personal_data_report
 from pulsewatch.llm.secrets import secret_report
 from pulsewatch.llm.token_counts import count_tokens
 from pulsewatch.llm.vector_topk import quantised, top_inner_products
-from pulsewatch.sources.tables import table
+from pulsewatch.sources.tables import read_table
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts per kind and all spans."""
-    return personal_data_report(table(spark, root, "documents"))
+    return personal_data_report(read_table(spark, root, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best inner products for every hundredth embedding, against all others."""
-    vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), quantised(F.col("embedding")).alias("v"))
+    vectors = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), quantised(F.col("embedding")).alias("v"))
     return top_inner_products(vectors, vectors.where("id % 100 = 0"), k=10)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a training mix of all sources takes."""
-    return fair_queue_mix(table(spark, root, "documents"))
+    return fair_queue_mix(read_table(spark, root, "documents"))
 
 
 def visible_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every stored web page."""
-    return extract_text(table(spark, root, "pages"))
+    return extract_text(read_table(spark, root, "pages"))
 
 
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, with live ones told from copied examples."""
-    return secret_report(table(spark, root, "documents"))
+    return secret_report(read_table(spark, root, "documents"))
 
 
 def language(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
-    return learn_and_identify(table(spark, root, "documents")).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    return learn_and_identify(read_table(spark, root, "documents")).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def line_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document and of each of its lines."""
-    return count_tokens(table(spark, root, "documents")).select("doc_id", "n_tokens", "section_tokens")
+    return count_tokens(read_table(spark, root, "documents")).select("doc_id", "n_tokens", "section_tokens")
