@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.llm.decontaminate import find_benchmark_passages
 from pulsewatch.llm.html_text import extract_text
 from pulsewatch.llm.language import learn_and_identify
 from pulsewatch.llm.mixing import fair_queue_mix
 from pulsewatch.llm.personal_data import personal_data_report
 from pulsewatch.llm.secrets import secret_report
+from pulsewatch.llm.shingle_join import near_duplicate_classes
 from pulsewatch.llm.token_counts import count_tokens
 from pulsewatch.llm.vector_topk import quantised, top_inner_products
 from pulsewatch.sources.tables import read_table
@@ -53,3 +55,13 @@ def language(spark: SparkSession, root: str) -> DataFrame:
 def line_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document and of each of its lines."""
     return count_tokens(read_table(spark, root, "documents")).select("doc_id", "n_tokens", "section_tokens")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Size and near-duplicate class of every document."""
+    return near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the place."""
+    return find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
