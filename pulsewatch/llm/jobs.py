@@ -16,6 +16,7 @@ from pulsewatch.llm.mixing import fair_queue_mix
 from pulsewatch.llm.personal_data import personal_data_report
 from pulsewatch.llm.secrets import secret_report
 from pulsewatch.llm.shingle_join import near_duplicate_classes
+from pulsewatch.llm.suffix_dedup import remove_repeats
 from pulsewatch.llm.token_counts import count_tokens
 from pulsewatch.llm.vector_topk import quantised, top_inner_products
 from pulsewatch.sources.tables import read_table
@@ -65,3 +66,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the place."""
     return find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings that appear earlier in the corpus."""
+    left = remove_repeats(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

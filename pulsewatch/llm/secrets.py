@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import join_spans, text_spans
+from pulsewatch.llm.common import broadcast_if_small, join_spans, text_spans
 from pulsewatch.plans.common import materialize
 
 KINDS = ("assign", "access", "hex", "opaque")
@@ -126,12 +126,14 @@ def redact_live_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     row.  Spans are matched to rows by id and text, so rows that repeat an id
     with another text keep their own spans.
     """
-    live = (
+    live = materialize(
+        docs.sparkSession,
         find_secrets(docs)
         .select("key", F.filter("spans", lambda s: s["live"]).alias("live"))
         .where(F.size("live") > 0)
         .groupBy("key")
-        .agg(F.first("live").alias("live"))
+        .agg(F.first("live").alias("live")),
+        "live-secrets",
     )
     keyed = docs.select(F.struct("*").alias("doc"), _key("doc_id", "text").alias("key"))
     text = F.col("doc.text")
@@ -147,7 +149,7 @@ def redact_live_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     start = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
     cleaned = F.aggregate("live", start, cut, lambda d: F.concat(d["out"], F.substring(text, d["pos"] + 1, F.length(text))))
     return (
-        keyed.join(live, "key", "left")
+        keyed.join(broadcast_if_small(live, 500_000), "key", "left")
         .withColumn("cleaned", F.when(F.col("live").isNull(), text).otherwise(cleaned))
         .select(*[F.col("cleaned").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
     )

@@ -8,9 +8,10 @@ The product therefore runs over whole ranges: equal range contents meet in a
 shuffle, agreements add up per pair, pairs below the bound are discarded, and
 only the rest is compared shingle by shingle.
 
-Links are wanted for their classes.  Candidates first meet one pivot per
-range, which joins most of a class with few comparisons; only pairs that still
-lie in different classes are taken up one by one.
+Links are wanted for their classes.  Every candidate first meets one pivot,
+which joins most of a class with few comparisons.  Documents that still share
+ranges across classes are multiplied out in blocks of bounded size, which
+return only the links that join classes.
 """
 
 from __future__ import annotations
@@ -138,7 +139,52 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_set", "b_set")).select("a", "b")
 
 
-def near_duplicate_classes(docs: DataFrame, percent: int = 80, pivot_turns: int = 4) -> DataFrame:
+def linking_pairs(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all similar sets of a block, as few as possible.
+
+    Row by row, the product counts the shingles a set has in common with all others.
+    """
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    by_column = np.argsort(column, kind="stable")
+    filled = np.bincount(column)
+    begin = np.cumsum(filled) - filled
+    held, ends, label, out = owner[by_column], np.cumsum(sizes), np.arange(len(sets)), []
+    for row in range(len(sets)):
+        mine = column[ends[row] - sizes[row] : ends[row]]
+        mine = mine[filled[mine] > 1]
+        if not len(mine):
+            continue
+        counts = filled[mine]
+        at = np.repeat(begin[mine] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(held[at], minlength=len(sets))
+        linked = np.flatnonzero((100 * common >= percent * (sizes + sizes[row] - common)) & (label != label[row]))
+        labels, one = np.unique(label[linked], return_index=True)
+        out += [(int(docs[row]), int(docs[linked[i]])) for i in one]
+        label[np.isin(label, labels)] = label[row]
+    return out
+
+
+def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """Links within families (``id, component``), from every pair of their blocks."""
+    blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    spread = (
+        families.join(blocks, "component")
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", other)
+        .select(F.col("id").alias("doc"), "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+    def multiply(batch: pd.DataFrame) -> pd.DataFrame:
+        found = linking_pairs(batch["doc"].to_numpy(), [np.frombuffer(x, np.uint64) for x in batch["hashes"]], percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return spread.join(sets, "doc").groupBy("component", "i", "j").applyInPandas(multiply, "a long, b long")
+
+
+def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per row of ``docs`` (``doc_id, text``).
 
     Two documents link if their sets of distinct five-word shingles have a
@@ -177,43 +223,28 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80, pivot_turns: int
     )
 
     links = materialize(spark, copies.select(F.col("doc").alias("a"), F.col("of").alias("b")), "links")
-    labels = wanted.select("doc", F.col("doc").alias("class"))
-    tried = None
-    for turn in range(pivot_turns + 1):
-        open_keys = ranges.join(labels, "doc")
-        several = open_keys.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min_by("doc", F.xxhash64("doc", F.lit(turn))).alias("pivot"))
-        open_keys = open_keys.join(several.where("low != high"), "key")
-        if turn < pivot_turns:
-            pairs = (
-                open_keys.where("doc != pivot")
-                .groupBy("doc", "pivot")
-                .count()
-                .groupBy("doc")
-                .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-                .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b"))
-                .distinct()
-            )
-        else:
-            side = lambda s: open_keys.select("key", F.col("doc").alias(s), F.col("class").alias(f"{s}_class"), least.alias(f"{s}_least"), F.shiftright("bound", 22).alias("size_class"))
-            pairs = (
-                side("a").join(side("b"), ["key", "size_class"]).where("a < b AND a_class != b_class")
-                .groupBy("a", "b", "size_class", "a_least", "b_least").count()
-                .where(F.col("count") >= F.greatest("a_least", "b_least"))
-                .select("a", "b").distinct()
-            )
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(spark, pairs, "pairs")
-        if pairs.isEmpty():
-            if turn < pivot_turns:
-                continue
-            break
-        new = materialize(spark, _verified(pairs, sets, percent), "links")
-        tried = pairs if tried is None else tried.union(pairs)
-        links = links.union(new)
-        if turn < pivot_turns and not new.isEmpty():
-            found = connected_components(links)
-            labels = wanted.join(found, wanted["doc"] == found["id"], "left").select("doc", F.coalesce("component", "doc").alias("class"))
+    pairs = (
+        ranges.join(ranges.groupBy("key").agg(F.min("doc").alias("pivot")), "key")
+        .where("doc != pivot")
+        .groupBy("doc", "pivot")
+        .count()
+        .groupBy("doc")
+        .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+        .select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
+    )
+    joined = materialize(spark, _verified(pairs, sets, percent), "links")
+    found = connected_components(joined)
+    classes = wanted.join(found, wanted["doc"] == found["id"], "left").select("doc", F.coalesce("component", "doc").alias("class"))
+
+    # Ranges that several classes share, of documents that have enough of them.
+    placed = materialize(spark, ranges.join(classes, "doc"), "classed-ranges")
+    several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("doc").alias("pivot"))
+    opened = materialize(spark, placed.join(several.where("low != high").select("key", "pivot"), "key"), "open-ranges")
+    able = opened.groupBy("doc", "bound").count().where(F.col("count") >= least).select("doc", "bound")
+    near = opened.join(able, ["doc", "bound"]).select("key", "doc")
+    near = near.join(near.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc != pivot")
+    families = connected_components(near.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
+    links = links.union(joined).union(materialize(spark, _multiplied(families, sets, percent), "links"))
     found = connected_components(links)
     sizes = whole.groupBy(F.col("doc").alias("id")).agg(F.max("n").alias("n"))
     result = sizes.join(found, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
