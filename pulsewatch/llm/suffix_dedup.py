@@ -61,10 +61,17 @@ def stretches(raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ("anchor", "stretch", "start", "size", "doc")
+    held: list[tuple] = []
     for batch in batches:
         for doc, text in zip(batch["doc"], batch["text"], strict=True):
             for anchor, content, start, size in stretches(np.frombuffer((text or "").encode(), np.uint8)):
-                yield pd.DataFrame({"anchor": anchor.view(np.int64), "stretch": content.view(np.int64), "doc": doc, "start": start, "size": size})
+                held.append((anchor.view(np.int64), content.view(np.int64), start, size, np.full(len(start), doc)))
+            if len(held) >= 1000:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+                held = []
+    if held:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held, strict=True)), strict=True)))
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,22 +195,24 @@ def repeated_spans(docs: DataFrame, large_bucket: int = 4096) -> DataFrame:
     found = materialize(spark, by_place(texts.mapInPandas(_places, PLACE)), "repeated-anchors")
     kinds = found.where("NOT again").distinct()
     counts = kinds.groupBy("anchor").count().where("count > 1")
-    wanted = kinds.join(counts, "anchor").groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "size", "count")).alias("cuts"))
+    place = F.array("anchor", F.col("start").cast("long"), F.col("size").cast("long"), (F.col("count") > large_bucket).cast("long"))
+    wanted = kinds.join(counts, "anchor").groupBy("doc").agg(F.flatten(F.collect_list(place)).alias("cuts"))
     wanted = materialize(spark, wanted, "suffix-places")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            out = []
             for doc, text, cuts in zip(batch["doc"], batch["text"], batch["cuts"], strict=True):
-                raw, out = (text or "").encode(), []
-                for c in cuts:
-                    piece = raw[c["start"] : c["start"] + c["size"]]
-                    if c["count"] <= large_bucket:
-                        out.append((c["anchor"], doc, c["start"], piece))
+                raw = (text or "").encode()
+                for anchor, start, size, large in zip(*[iter(cuts.tolist())] * 4, strict=True):
+                    piece = raw[start : start + size]
+                    if not large:
+                        out.append((anchor, doc, start, piece))
                     elif len(piece) >= LENGTH:
                         sums, down = _prefix_hashes(np.frombuffer(piece, np.uint8))
                         names = mix((sums[LENGTH:] - sums[:-LENGTH]) * down[: len(piece) - LENGTH + 1]).view(np.int64)
-                        out += [(int(name), doc, c["start"] + i, None) for i, name in enumerate(names)]
-                yield pd.DataFrame(out, columns=["bucket", "doc", "start", "piece"])
+                        out += [(int(name), doc, start + i, None) for i, name in enumerate(names)]
+            yield pd.DataFrame(out, columns=["bucket", "doc", "start", "piece"])
 
     pieces = materialize(
         spark,
