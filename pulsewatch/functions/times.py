@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 # The accepted text: date, one space, time, a dot and 1 to 6 fraction digits.
 # Java's \d only matches ASCII digits.
-READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
+READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}\z"
 
-_MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -45,8 +44,7 @@ def parse_reading_time(text) -> Column:
 
 def epoch_seconds(ts) -> Column:
     """Whole seconds since 1970-01-01 UTC, rounded down (fractions dropped)."""
-    micros = F.unix_micros(_col(ts))
-    return F.floor(micros / F.lit(_MICROS_PER_SECOND)).cast("bigint")
+    return F.unix_seconds(_col(ts))
 
 
 def hour_start(ts) -> Column:

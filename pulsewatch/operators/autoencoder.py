@@ -4,9 +4,7 @@ Layers are ``(weights, bias)`` pairs with one weight row per output unit;
 every layer, the last included, is followed by ReLU:
 ``out_j = max(0, bias_j + sum_i weights[j][i] * in_i)``.
 
-Reconstruction is plain column arithmetic (the network has 142 parameters,
-so it is written out as expressions and compiled by Spark), which keeps
-scoring inside the JVM with no Python round trip.
+Reconstruction runs in NumPy over Arrow batches, one pass for output and error.
 
 Training is full-batch: each epoch is one Spark job in which every partition
 returns its row count, loss sum and gradient sums (NumPy over Arrow
@@ -23,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAYER_SCHEMA = "layer int, weights array<array<double>>, bias array<double>"
@@ -33,43 +31,51 @@ def _as_layers(layers) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(np.asarray(w, dtype=np.float64), np.asarray(b, dtype=np.float64)) for w, b in layers]
 
 
-def _literal_matrix(w: np.ndarray) -> Column:
-    return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in w])
+def forward(x: np.ndarray, layers) -> np.ndarray:
+    """The network's output for each row of ``x``.
 
-
-def layer_column(x: Column, w: np.ndarray, b: np.ndarray) -> Column:
-    """One dense ReLU layer as an array expression: max(0, b_j + sum_i w_ji x_i)."""
-    weights = _literal_matrix(w)
-    bias = F.array(*[F.lit(float(v)) for v in b])
-    return F.transform(
-        weights,
-        lambda row, j: F.greatest(
-            F.lit(0.0),
-            bias[j] + F.aggregate(F.zip_with(row, x, lambda wi, xi: wi * xi), F.lit(0.0), lambda acc, y: acc + y),
-        ),
-    )
-
-
-def reconstruct_column(x: Column, layers) -> Column:
-    """The network's output array for the input array ``x``."""
+    Inputs are added in a fixed order, so a row's result never depends on the batch it is in.
+    """
     for w, b in _as_layers(layers):
-        x = layer_column(x, w, b)
+        total = np.zeros((len(x), len(b)))
+        for i in range(w.shape[1]):
+            total += x[:, i : i + 1] * w[:, i]
+        x = np.fmax(0.0, total + b)
     return x
 
 
-def squared_error(a: Column, b: Column) -> Column:
-    """Mean of the squared element differences of two equal-length arrays."""
-    total = F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, y: acc + y)
-    return total / F.size(a).cast("double")
+def squared_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Mean of the squared differences of two tables, row by row."""
+    total = np.zeros(len(a))
+    for i in range(a.shape[1]):
+        total += (a[:, i] - b[:, i]) ** 2
+    return total / a.shape[1]
 
 
 def reconstruct(df: DataFrame, layers, input_col: str = "sequence", output_col: str = "reconstruction",
                 error_col: str | None = "error") -> DataFrame:
-    """Add the reconstruction (array) and its mean squared error to each row."""
-    out = df.withColumn(output_col, reconstruct_column(F.col(input_col), layers))
+    """Add the reconstruction (array) and its mean squared error to each row.
+
+    One Arrow-batched NumPy pass gives both.  NULL windows give NULLs.
+    """
+
+    @F.pandas_udf("output array<double>, error double")
+    def run(windows: pd.Series) -> pd.DataFrame:
+        given = windows.notna().to_numpy()
+        output, error = np.full(len(windows), None, dtype=object), np.full(len(windows), np.nan)
+        if given.any():
+            x = np.array([np.asarray(w, dtype=np.float64) for w in windows[given]])
+            y = forward(x, layers)
+            for i, row in zip(np.flatnonzero(given), y, strict=True):
+                output[i] = row
+            error[given] = squared_error(x, y)
+        return pd.DataFrame({"output": output, "error": pd.Series(error).astype("Float64")})
+
+    layers = _as_layers(layers)
+    out = df.withColumn("__run", run(F.col(input_col))).withColumn(output_col, F.col("__run.output"))
     if error_col:
-        out = out.withColumn(error_col, squared_error(F.col(input_col), F.col(output_col)))
-    return out
+        out = out.withColumn(error_col, F.col("__run.error"))
+    return out.drop("__run")
 
 
 # --------------------------------------------------------------------------- training

@@ -7,12 +7,11 @@ Storage
     size, threshold) travel with it.
 
 Fitting without multiplying rows by trees
-    A pool of ``m = min(n, pool_size)`` usable rows is taken by smallest
-    seeded hash and numbered.  Tree ``t`` takes ``psi`` consecutive pool
-    positions starting at ``hash(seed, t) mod m``, wrapping round, so every
-    tree sees ``psi`` distinct rows drawn uniformly.  The pool and each
-    tree's sample depend only on the seed and the data, so trees can be
-    built in any order: growing a forest in steps equals fitting it at once.
+    Every usable row has a place in a seeded hash order.  Tree ``t`` starts at
+    its own seeded point and takes the next ``psi`` rows, wrapping round, so
+    it sees ``psi`` distinct rows drawn uniformly from all of them.  A tree's
+    sample depends only on the seed and the data, so trees can be built in
+    any order: growing a forest in steps equals fitting it at once.
     Trees are built on executors, one group of ``psi`` rows per tree.
 
 Scoring
@@ -31,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.hashing import stable_hash
@@ -255,11 +254,35 @@ def _score_udf(bc):
 # --------------------------------------------------------------------------- fitting
 
 
-def _pool(df: DataFrame, features: list[str], key: list[str], seed: int, pool_size: int) -> DataFrame:
-    usable = df.select(*key, *[F.col(c).cast("double").alias(c) for c in features]).dropna(subset=features)
-    h = stable_hash(seed, *key)
-    top = usable.withColumn("__h", h).orderBy("__h", *key).limit(pool_size)
-    return top
+def _tree_rows(usable: DataFrame, trees: DataFrame, n: int, psi: int, seed: int, key: list[str]) -> DataFrame:
+    """``psi`` rows for each tree: the next ones in hash order from the tree's own seeded point.
+
+    Rows and trees meet in cells of the hash range that hold about ``psi``
+    rows, so a row is compared with few trees, however large the table is.
+    If a tree's stretch holds too few rows, all stretches are widened.
+    """
+    spark = usable.sparkSession
+    unit = lambda h: F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
+    rows = usable.withColumn("__u", unit(stable_hash(seed, *key)))
+    starts = trees.withColumn("__start", unit(stable_hash(seed, F.lit("tree"), F.col("tree_id"))))
+    width = (psi + 8 * math.sqrt(psi) + 8) / n
+    while True:
+        cells = max(1, math.floor(1 / width))
+        touched = F.sequence(F.floor(F.col("__start") * cells), F.floor((F.col("__start") + min(width, 1.0)) * cells))
+        reach = starts.withColumn("__cell", F.explode(F.array_distinct(F.transform(touched, lambda c: F.pmod(c, F.lit(cells))))))
+        ahead = F.col("__u") - F.col("__start")
+        met = (
+            rows.withColumn("__cell", F.least(F.floor(F.col("__u") * cells), F.lit(cells - 1)))
+            .join(F.broadcast(reach), "__cell")  # a few rows per tree
+            .withColumn("__ahead", F.when(ahead < 0, ahead + 1).otherwise(ahead))
+            .where(F.col("__ahead") <= width)
+        )
+        order = Window.partitionBy("tree_id").orderBy("__ahead", *key)
+        picked = met.withColumn("__pos", F.row_number().over(order)).where(F.col("__pos") <= psi)
+        picked = _materialize(spark, picked.drop("__u", "__cell", "__start", "__ahead"))
+        if width >= 1 or picked.count() == psi * trees.count():
+            return picked
+        width *= 2
 
 
 def fit_trees(
@@ -270,33 +293,23 @@ def fit_trees(
     sample_size: int = 256,
     seed: int = 42,
     key: list[str] | None = None,
-    pool_size: int = 256_000,
 ) -> tuple[DataFrame, int]:
     """Node rows for trees ``first_tree`` .. ``first_tree + num_trees - 1``, and psi.
 
     Rows with a NULL feature are skipped.  ``key`` identifies rows for the
-    seeded pool (default: the feature columns).
+    seeded choice (default: the feature columns).
     """
     spark = df.sparkSession
     features = features or DEFAULT_FEATURES
     key = key or features
-    pool = _pool(df, features, key, seed, pool_size)
-    # The pool is bounded by pool_size rows; number it in one small task.
-    from pyspark.sql import Window
-
-    pool = pool.withColumn("__pos", F.row_number().over(Window.orderBy("__h", *key)) - 1)
-    pool = _materialize(spark, pool.select("__pos", *features))
-    m = pool.count()
-    psi = int(min(sample_size, m))
-    if m == 0:
+    usable = df.select(*[c for c in key if c not in features], *[F.col(c).cast("double").alias(c) for c in features])
+    usable = usable.dropna(subset=features)
+    n = usable.count()
+    psi = int(min(sample_size, n))
+    if n == 0:
         return spark.createDataFrame([], NODE_SCHEMA), 0
     trees = spark.range(first_tree, first_tree + num_trees).withColumnRenamed("id", "tree_id")
-    start = F.pmod(stable_hash(seed, F.lit("tree"), F.col("tree_id")), F.lit(m))
-    picks = trees.select(
-        "tree_id", F.explode(F.sequence(F.lit(0), F.lit(psi - 1))).alias("__j"), start.alias("__start")
-    ).select("tree_id", F.pmod(F.col("__start") + F.col("__j"), F.lit(m)).alias("__pos"))
-    # Bounded by pool_size rows, so it is safe to broadcast.
-    sample = picks.join(F.broadcast(pool), on="__pos", how="inner")
+    sample = _tree_rows(usable, trees, n, psi, seed, key)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     builder = _tree_builder(features, seed, max_depth)
     nodes = sample.groupBy("tree_id").applyInPandas(builder, NODE_SCHEMA)
@@ -306,7 +319,7 @@ def fit_trees(
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     from pulsewatch.plans.common import materialize
 
-    return materialize(spark, df, "forest-pool")
+    return materialize(spark, df, "forest-samples")
 
 
 def _tree_builder(features: list[str], seed: int, max_depth: int):
@@ -353,7 +366,6 @@ class IsolationForest:
         contamination: float = 0.005,
         seed: int = 42,
         key: list[str] | None = None,
-        pool_size: int = 256_000,
     ):
         self.features = features or list(DEFAULT_FEATURES)
         self.num_trees = num_trees
@@ -361,7 +373,6 @@ class IsolationForest:
         self.contamination = contamination
         self.seed = seed
         self.key = key
-        self.pool_size = pool_size
 
     def fit_nodes(self, df: DataFrame, first_tree: int = 0, num_trees: int | None = None) -> tuple[DataFrame, int]:
         return fit_trees(
@@ -372,7 +383,6 @@ class IsolationForest:
             self.sample_size,
             self.seed,
             self.key,
-            self.pool_size,
         )
 
     def fit(self, df: DataFrame, calibrate: bool = True) -> IsolationForestModel:

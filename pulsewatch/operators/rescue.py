@@ -25,6 +25,23 @@ _FLOATING = ("DOUBLE", "FLOAT")
 _MAP = "__json_map"
 
 
+#: Only what the JSON standard allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(line: Column) -> Column:
+    """The line as ``map<string,variant>``; NULL unless all of it is one JSON object.
+
+    The parser stops after a first value, so the line is also parsed inside
+    another object: text after the value then breaks it or adds keys.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    around = F.from_json(F.concat(F.lit('{"v":'), line, F.lit(',"end":0}')), "map<string,variant>", _STRICT)
+    kind = F.schema_of_variant(F.try_element_at(around, F.lit("v")))
+    whole = (F.size(around) == 2) & kind.startswith("OBJECT")
+    return F.when(whole, F.from_json(line, "map<string,variant>", _STRICT))
+
+
 def _field(value: Column, type_name: str, kind: str) -> tuple[Column, Column]:
     """The typed value and a flag that the value is present but ill-typed."""
     is_decimal = kind.startswith("DECIMAL")
@@ -63,7 +80,7 @@ def parse_json_lines(
     ``bigint`` or ``int``.  All input columns are kept.
     """
     line = F.col(line_col)
-    parsed = df.withColumn(_MAP, F.from_json(line, "map<string,variant>"))
+    parsed = df.withColumn(_MAP, json_object(line))
     m = F.col(_MAP)
     known = [name for name, _ in fields]
     values, bad = {}, {}

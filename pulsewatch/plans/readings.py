@@ -9,7 +9,7 @@ from pulsewatch.functions.numbers import to_int32
 from pulsewatch.functions.times import epoch_seconds as epoch_of
 from pulsewatch.functions.times import parse_reading_time
 from pulsewatch.operators import prepare, reports, sampling
-from pulsewatch.operators.rescue import parse_json_lines, rescued_entries
+from pulsewatch.operators.rescue import json_object, parse_json_lines, rescued_entries
 from pulsewatch.plans.common import materialize
 from pulsewatch.session import new_work_dir
 from pulsewatch.sources.landed import READING_FIELDS
@@ -116,7 +116,7 @@ def landing_lines(spark: SparkSession, root: str) -> DataFrame:
 def cast_signal(spark: SparkSession, root: str) -> DataFrame:
     """The step signal of each landed JSON object coerced to a 32-bit integer, never failing."""
     lines = landing_lines(spark, root)
-    m = F.from_json("line", "map<string,variant>")
+    m = json_object("line")
     v = F.try_element_at(m, F.lit("signal_3"))
     raw = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).when(
         F.schema_of_variant(v) != "VOID", F.to_json(v)

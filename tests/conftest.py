@@ -16,10 +16,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
-        .getOrCreate()
     )
+    session = session.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
