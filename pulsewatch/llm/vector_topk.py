@@ -128,9 +128,10 @@ def top_inner_products(
                 }
             )
 
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # stated, as these few bytes mean much work
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
-        pairs.repartition(F.col("batch"), F.col("part"))
+        pairs.repartition(tasks, "batch", "part")
         .mapInPandas(search, "query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
