@@ -3,10 +3,11 @@
 Documents are rows and shingles are columns of a sparse 0/1 matrix whose
 product with its own transpose counts common shingles.  The columns are cut
 into hash ranges.  Two sets at the wanted similarity differ in few shingles,
-so they agree in at least a number of ranges that follows from their sizes.
-The product therefore runs over whole ranges: equal range contents meet in a
-shuffle, agreements add up per pair, pairs below the bound are discarded, and
-only the rest is compared shingle by shingle.
+so they agree in at least a number of ranges that follows from their sizes,
+and the first of these agreements lie among the first ranges of both.  The
+product therefore runs over the leading ranges alone: equal range contents
+meet in a shuffle, agreements add up per pair, pairs below the bound are
+discarded, and only the rest is compared shingle by shingle.
 
 Links are wanted for their classes.  Every candidate first meets one pivot,
 which joins most of a class with few comparisons.  Documents that still share
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,16 @@ from pulsewatch.llm.shingles import mix, shingle_hashes
 from pulsewatch.plans.common import materialize
 
 #: Lower ends of the size classes; ranges can only be compared within one class.
-SIZES = [4]
-while SIZES[-1] < 2**40:
-    SIZES.append(-(-SIZES[-1] * 3 // 2))
-ROWS = "key long, doc long, bound int, n int"
-
-
-def range_count(top: int, percent: int) -> int:
-    """Ranges for sets of fewer than ``top`` shingles: more than can differ, so that some must agree."""
-    return top if top < 200 else (2 * top * (100 - percent) // (100 + percent)) * 5 // 4 + 1
+SIZES = [4, *(2**i for i in range(8, 41))]
+#: ``bound`` is ``class * 2**22 + least number of agreements`` for ranges and ``-1 - size`` for whole sets.
+ROWS = "key long, doc long, bound int"
+NAMES = ["key", "doc", "bound"]
 
 
 def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
-    """For each size class a set can find partners in: keys of its filled ranges and a code for the bound.
+    """For each size class a set can find partners in: keys of its leading filled ranges and their ``bound``.
 
-    The code is ``class * 2**22 + least number of agreeing filled ranges``.
+    In the lowest class every shingle is a range of its own.
     """
     n = len(hashes)
     if n < SIZES[0]:
@@ -55,67 +52,69 @@ def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, i
         largest = min(n * 100 // percent, top - 1)
         if largest < floor:
             return
-        ranges = range_count(top, percent)
-        place = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        content = np.add.reduceat(mix(hashes + np.uint64(size_class)), starts)
         differing = (n + largest) * (100 - percent) // (100 + percent)
-        least = max(1, len(starts) - differing)
-        yield mix(content + place[starts]) & ~np.uint64(1), size_class * 2**22 + min(least, 2**22 - 1)
+        if size_class:
+            ranges = (2 * top * (100 - percent) // (100 + percent)) * 5 // 4 + 1
+            place = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            filled, share = len(starts), 16
+            content = np.add.reduceat(mix(hashes + np.uint64(size_class)), starts) + place[starts]
+        else:
+            filled, share, content = n, 4, hashes
+        # A set sends n // share ranges more than can differ, so a pair meets as often as its smaller set allows.
+        smallest = -(-n * percent // 100)
+        least = max(1, min(smallest // share, filled - differing))
+        yield mix(content[: differing + max(1, n // share)]) & ~np.uint64(1), size_class * 2**22 + min(least, 2**22 - 1)
+
+
+def _batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*NAMES, "first"][: len(columns)])
 
 
 def _incidence(percent: int):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, bounds, sizes, held = [], [], [], [], 0
-            for doc, text in zip(batch["doc"], batch["text"], strict=True):
-                hashes = shingle_hashes(text)
-                whole = mix(np.array([mix(hashes).sum() if len(hashes) else doc], dtype=np.int64 if not len(hashes) else np.uint64).astype(np.uint64))
-                parts = [(whole | np.uint64(1), -1), *range_keys(hashes, percent)]
-                for key, bound in parts:
-                    keys.append(key)
-                    docs.append(np.full(len(key), doc, dtype=np.int64))
+            keys, docs, bounds, held = [], [], [], 0
+            for doc, text in zip(batch.column(0).to_numpy(), batch.column(1), strict=True):
+                hashes = shingle_hashes(text.as_py())
+                whole = mix(np.array([mix(hashes).sum() if len(hashes) else doc.astype(np.uint64)], dtype=np.uint64))
+                for key, bound in [(whole | np.uint64(1), -1 - len(hashes)), *range_keys(hashes, percent)]:
+                    keys.append(key.view(np.int64))
+                    docs.append(np.full(len(key), doc))
                     bounds.append(np.full(len(key), bound, dtype=np.int32))
-                    sizes.append(np.full(len(key), len(hashes), dtype=np.int32))
                     held += len(key)
-                if held > 200_000:
-                    yield _frame(keys, docs, bounds, sizes)
-                    keys, docs, bounds, sizes, held = [], [], [], [], 0
+                if held > 100_000:
+                    yield _batch(*map(np.concatenate, (keys, docs, bounds)))
+                    keys, docs, bounds, held = [], [], [], 0
             if keys:
-                yield _frame(keys, docs, bounds, sizes)
+                yield _batch(*map(np.concatenate, (keys, docs, bounds)))
 
     return rows
 
 
-def _frame(keys, docs, bounds, sizes) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"key": np.concatenate(keys).view(np.int64), "doc": np.concatenate(docs), "bound": np.concatenate(bounds), "n": np.concatenate(sizes)}
-    )
-
-
-def _shared_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key and document: whole-set rows, and range rows that several documents have.
 
     Adds ``first``, the smallest document with the key.
     """
     last_key, last_first, waiting = None, None, None
     for batch in batches:
-        if not len(batch):
+        columns = [c.to_numpy() for c in batch.columns]
+        if not len(columns[0]):
             continue
         if waiting is not None:
-            batch = pd.concat([waiting, batch], ignore_index=True)
-        key, doc = batch["key"].to_numpy(), batch["doc"].to_numpy()
+            columns = [np.concatenate(pair) for pair in zip(waiting, columns, strict=True)]
+        key, doc, bound = columns
         new = np.append(key[0] != last_key, key[1:] != key[:-1])
         begins = np.flatnonzero(np.append(True, new[1:]))
         first = np.repeat(doc[begins], np.diff(np.append(begins, len(key))))
         if not new[0]:
             first[: begins[1] if len(begins) > 1 else len(key)] = last_first
-        batch["first"] = first
-        shared = ~new | np.append(~new[1:], False) | (batch["bound"].to_numpy() < 0)
+        shared = ~new | np.append(~new[1:], False) | (bound < 0)
         # The last row of a new key may yet prove to be shared.
         hold = bool(new[-1]) and not shared[-1]
-        yield batch[shared]
-        waiting = batch.iloc[-1:].drop(columns="first") if hold else None
+        yield _batch(*(c[shared] for c in (*columns, first)))
+        waiting = [c[-1:].copy() for c in columns] if hold else None
         if hold:
             last_key = None if len(key) == 1 else key[-2]
             last_first = None if len(key) == 1 else first[-2]
@@ -194,17 +193,19 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     Rows without an id get their size and no component.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    if percent < 80:
+        raise ValueError("the join is exact from a similarity of 80 percent on")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary").alias("text"))
     shared = materialize(
         spark,
         texts.where("doc IS NOT NULL")
-        .mapInPandas(_incidence(percent), ROWS)
+        .mapInArrow(_incidence(percent), ROWS)
         .repartition("key")
         .sortWithinPartitions("key", "doc")
-        .mapInPandas(_shared_only, f"{ROWS}, first long"),
+        .mapInArrow(_shared_only, f"{ROWS}, first long"),
         "shared-ranges",
     )
-    whole = shared.where("bound < 0")
+    whole = shared.where("bound < 0").withColumn("n", -1 - F.col("bound"))
     copies = materialize(spark, whole.where("n > 0 AND doc != first").select("doc", F.col("first").alias("of")).distinct(), "set-copies")
 
     # One row per range and distinct set, of documents with enough shared ranges to have a partner.
@@ -214,12 +215,14 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     ranges = materialize(spark, distinct.select("key", "doc", "bound").join(able, ["doc", "bound"]), "candidate-ranges")
     wanted = materialize(spark, ranges.select("doc").distinct(), "candidates")
 
-    def hash_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "hashes": [shingle_hashes(t).tobytes() for t in batch["text"]]})
+            for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
+                hashes = [shingle_hashes(t.as_py()).tobytes() for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes, pa.binary())], names=["doc", "hashes"])
 
     sets = materialize(
-        spark, texts.join(broadcast_if_small(wanted), "doc").mapInPandas(hash_sets, "doc long, hashes binary"), "candidate-sets"
+        spark, texts.join(broadcast_if_small(wanted), "doc").mapInArrow(hash_sets, "doc long, hashes binary"), "candidate-sets"
     )
 
     links = materialize(spark, copies.select(F.col("doc").alias("a"), F.col("of").alias("b")), "links")

@@ -33,14 +33,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_hashes(text: str | None, words: int = 5) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles of ``words`` words.
+def shingle_hashes(text: str | bytes | None, words: int = 5) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of ``words`` words; bytes are read as UTF-8.
 
     A-Z count as a-z; words are parted by ASCII white space.  A text with fewer
     words is one shingle; without words there is none.  Long texts are hashed
     in pieces of about a megabyte.
     """
-    parts = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
+    raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text or b""
+    parts = raw.translate(LOWER).split()
     if not parts:
         return np.zeros(0, dtype=np.uint64)
     size = min(words, len(parts))
