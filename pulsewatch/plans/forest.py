@@ -79,30 +79,45 @@ def forest_versions(spark: SparkSession, root: str) -> list[int]:
     return [int(r[0]) for r in rows]
 
 
+def _scored_by_all_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled readings once per stored forest version, with its score and verdict, from one scan."""
+    df = _with_epoch(labelled_readings(spark, root))
+    columns, versions = labelled_readings(spark, root).columns, forest_versions(spark, root)
+    for v in versions:
+        df = load_stored_forest(spark, root, FOREST_NAME, v).transform(df, f"score_{v}", f"prediction_{v}")
+    verdicts = [
+        F.struct(F.lit(v).cast("bigint").alias("version"), F.col(f"score_{v}").alias("score"), F.col(f"prediction_{v}").alias("prediction"))
+        for v in versions
+    ]
+    return df.select(*columns, F.inline(F.array(*verdicts)))
+
+
 def iforest_predict(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled reading scored by every stored forest version."""
-    df = _with_epoch(labelled_readings(spark, root))
-    parts = []
-    for v in forest_versions(spark, root):
-        model = load_stored_forest(spark, root, FOREST_NAME, v)
-        parts.append(model.transform(df).select(F.lit(v).cast("bigint").alias("version"), "row_id", "score", "prediction"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _scored_by_all_versions(spark, root).select("version", "row_id", "score", "prediction")
 
 
 def compare_forest_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each stored forest version ranked by how well it finds the injected anomalies."""
-    df = _with_epoch(labelled_readings(spark, root))
-    parts = []
-    for v in forest_versions(spark, root):
-        model = load_stored_forest(spark, root, FOREST_NAME, v)
-        parts.append(model.transform(df).select(F.lit(v).cast("bigint").alias("version"), "anomaly", "prediction"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return reports.detection_summary(out, ["version"])
+    return reports.detection_summary(_scored_by_all_versions(spark, root).select("version", "anomaly", "prediction"), ["version"])
+
+
+def forest_score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Score quantiles and flagged share per forest version and batch, to see drift before a promotion."""
+    flagged = F.count(F.when(F.col("prediction") == -1, 1)).alias("flagged")
+    scores = _scored_by_all_versions(spark, root).groupBy("version", "batch_id", "score").agg(F.count(F.lit(1)).alias("n"), flagged)
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p995": 0.995}
+    report = reports.score_distribution(materialize(spark, scores, "score-counts"), ["version", "batch_id"], quantiles)
+    latest = labelled_readings(spark, root).agg(F.max("batch_id")).first()[0]
+    return report.select(
+        "version", "batch_id", (F.col("batch_id") == F.lit(latest)).alias("latest"), "scored", *quantiles, "above", "share_above"
+    )
+
+
+def anomaly_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged readings of a device joined into incidents, so that one fault gives one alert."""
+    flagged = score_production(spark, root).where("prediction = -1")
+    return reports.incidents(flagged.select("device_id", parse_reading_time("timestamp").alias("ts"), "score"))
 
 
 def _threshold_row(scores: DataFrame, threshold: float) -> DataFrame:
@@ -171,7 +186,7 @@ def production_anomaly_report(spark: SparkSession, root: str, more_than: int = 2
 
 def order_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """The production report with a stable 1-based position by hour, then device."""
-    return reports.rank_by_hour(production_anomaly_report(spark, root))
+    return reports.rank_by_hour(materialize(spark, production_anomaly_report(spark, root), "anomaly-report"))
 
 
 def device_anomaly_series(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,11 @@ def feature_projection(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def device_reading_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Device-days whose calories or miles per step leave the device's own baseline: sensor faults without labels."""
+    return reports.reading_drift(labelled_readings(spark, root).withColumn("ts", parse_reading_time("timestamp")))
+
+
 def exact_sample(spark: SparkSession, root: str, rate: float = 0.005, seed: int = 42) -> DataFrame:
     """Exactly floor(n x rate) raw readings from each landed file."""
     return sampling.exact_sample(raw_readings(spark, root), rate=rate, by=["source_file"], seed=seed)

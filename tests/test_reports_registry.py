@@ -1,9 +1,18 @@
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pulsewatch.operators.registry import current_stages
-from pulsewatch.operators.reports import classification_report, device_hour_report, rank_by_hour
+from pulsewatch.operators.reports import (
+    classification_report,
+    device_hour_report,
+    incidents,
+    rank_by_hour,
+    reading_drift,
+    score_distribution,
+)
 
 
 def test_report_boundary_and_order(spark):
@@ -60,3 +69,41 @@ def test_same_time_promotion_is_ordered_by_event_id(spark):
     )
     got = {r.version: r.stage for r in current_stages(versions, events).collect()}
     assert got == {1: "production", 2: "archived"}
+
+
+def test_incidents_cross_hours_and_end_after_the_gap(spark):
+    at = lambda minutes, micros=0: dt.datetime(2025, 3, 1, 22) + dt.timedelta(minutes=minutes, microseconds=micros)
+    flagged = [(1, at(0), 0.6), (1, at(60), 0.9), (1, at(60), 0.7), (1, at(120), 0.8)]
+    flagged += [(1, at(180, 1), 0.9), (1, at(181), 0.9), (2, at(0), 0.9), (None, at(0), 0.9), (1, None, 0.9)]
+    got = [tuple(r) for r in incidents(spark.createDataFrame(flagged, "device_id long, ts timestamp, score double")).collect()]
+    assert got == [(1, at(0), at(120), 4, 3, 0.9)]
+
+
+def test_drift_compares_with_the_days_before(spark):
+    day = lambda d: dt.datetime(2025, 3, d, 12)
+    rows = [(1, day(1), 5.0, 1.0, 100), (1, day(2), 5.0, 1.0, 100), (1, day(9), 10.0, 1.0, 100), (1, day(17), 5.0, 1.0, 100)]
+    rows += [(1, day(2), None, 1.0, 100), (1, day(2), 9.0, 1.0, 0), (2, day(1), 0.0, 1.0, 10), (2, day(2), 1.0, 1.0, 10)]
+    df = spark.createDataFrame(rows, "device_id long, ts timestamp, signal_1 double, signal_2 double, signal_3 long")
+    got = {(r.device_id, r.day.day): (r.readings, r.calories_vs_baseline, r.miles_vs_baseline, r.drifted) for r in reading_drift(df).collect()}
+    assert got == {
+        (1, 1): (1, None, None, False),
+        (1, 2): (1, 1.0, 1.0, False),
+        (1, 9): (1, 2.0, 1.0, True),
+        (1, 17): (1, None, None, False),
+        (2, 1): (1, None, None, False),
+        (2, 2): (1, None, 1.0, False),
+    }
+
+
+def test_score_quantiles_equal_numpy(spark):
+    draw = np.random.default_rng(3)
+    groups = {1: draw.random(501).round(3), 2: np.array([0.5]), 3: np.full(7, 0.25)}
+    rows = [(g, float(x)) for g, values in groups.items() for x in values] + [(1, None), (4, None)]
+    scores = spark.createDataFrame(rows, "g long, score double").groupBy("g", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("score") > 0.9, 1)).alias("flagged")
+    )
+    got = {r.g: r for r in score_distribution(scores, ["g"], {"p50": 0.5, "p99": 0.99}).collect()}
+    for g, values in groups.items():
+        assert (got[g].scored, got[g].above) == (len(values), (values > 0.9).sum())
+        assert [got[g].p50, got[g].p99] == pytest.approx(np.quantile(values, [0.5, 0.99]))
+    assert tuple(got[4])[1:] == (0, None, None, 0, None)
