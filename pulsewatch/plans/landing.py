@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.functions.times import parse_reading_time
 from pulsewatch.operators.prepare import inject_anomalies
 from pulsewatch.operators.rescue import parse_json_lines
+from pulsewatch.operators.sampling import floor_share
+from pulsewatch.plans.common import materialize
 from pulsewatch.plans.forest import production_forest
 from pulsewatch.sources.landed import read_landed_lines, read_readings
-from pulsewatch.sources.writers import write_json_by_batch, write_json_files
+from pulsewatch.sources.writers import new_run_folder, write_json_by_batch, write_json_files
 from pulsewatch.streaming import files, monitors, sinks
 
 # Raw readings as they land: field name and type.
@@ -54,23 +57,43 @@ def prepare_labelled_readings(
 ) -> DataFrame:
     """Label raw landed readings, inject exactly floor(n x rate) anomalies per file, write them back.
 
-    Reads every landed file with the raw schema, marks and corrupts the
+    Reads every landed file once with the raw schema, marks and corrupts the
     chosen rows, renames the measures to signals, and writes one gzip
-    JSON-lines file per input file under the same name.  The result is the
-    rows read back from ``out_dir``.
+    JSON-lines file per input file under the same name, in a new folder under
+    ``out_dir``.  The result is the rows read back from there; if their number
+    differs from the input's, the job fails.
     """
     lines = read_landed_lines(spark, landing_dir).where(F.length("line") > 0)
     raw = parse_json_lines(lines, RAW_FIELDS, rescue_col=None).select(
         F.col("file_name").alias("source_file"), *[n for n, _ in RAW_FIELDS]
     )
+    raw = materialize(spark, raw, "landed-readings")
     labelled = inject_anomalies(raw, rate=rate, by="source_file", seed=seed)
     cols = ["reading_id", "timestamp", "device_id", "signal_1", "signal_2", "signal_3", "anomaly"]
-    written = write_json_files(labelled.select("source_file", *cols), out_dir, "source_file", order=["reading_id"])
-    written.collect()
+    folder = new_run_folder(out_dir)
+    write_json_files(labelled.select("source_file", *cols), folder, "source_file", order=["reading_id"]).collect()
     fields = [("reading_id", "bigint"), ("timestamp", "string"), ("device_id", "bigint"), ("signal_1", "double"),
               ("signal_2", "double"), ("signal_3", "bigint"), ("anomaly", "int")]
-    back = parse_json_lines(read_landed_lines(spark, out_dir).where(F.length("line") > 0), fields, rescue_col=None)
-    return back.select(F.col("file_name").alias("source_file"), *cols)
+    back = read_landed_lines(spark, folder).where(F.length("line") > 0)
+    expected, found = raw.count(), back.count()
+    if found != expected:
+        raise RuntimeError(f"{folder} holds {found} rows, the landed files hold {expected}")
+    return parse_json_lines(back, fields, rescue_col=None).select(F.col("file_name").alias("source_file"), *cols)
+
+
+def prepared_files_check(spark: SparkSession, landing_dir: str, out_dir: str, rate: float = 0.005) -> DataFrame:
+    """Prepare the landed files, then compare rows, times and injected anomalies per file with the raw files."""
+    raw = read_landed_lines(spark, landing_dir).where(F.length("line") > 0)
+    raw = raw.groupBy(F.col("file_name").alias("source_file")).agg(F.count(F.lit(1)).alias("raw_rows"))
+    prepared = prepare_labelled_readings(spark, landing_dir, out_dir, rate).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("prepared_rows"),
+        F.count(parse_reading_time("timestamp")).alias("timed_rows"),
+        F.count(F.when(F.col("anomaly") == -1, 1)).alias("anomalies"),
+    )
+    wanted = floor_share(F.col("raw_rows"), rate)
+    return raw.join(prepared, "source_file", "full").na.fill(0).withColumn(
+        "ok", (F.col("prepared_rows") == F.col("raw_rows")) & (F.col("anomalies") == wanted)
+    )
 
 
 def json_sink(spark: SparkSession, labelled: DataFrame, out_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +15,26 @@ def write_json_by_batch(df: DataFrame, path: str, by: str) -> None:
     df.repartition(by).write.mode("overwrite").partitionBy(by).option("compression", "gzip").json(path)
 
 
+def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+
+
+def new_run_folder(path: str) -> str:
+    """Make a new folder for one run's files under ``path``, so that files of earlier runs stay apart."""
+    folder = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
+    filesystem, base = _filesystem(folder)
+    filesystem.create_dir(base, recursive=True)
+    return folder
+
+
 def write_json_files(df: DataFrame, path: str, file_col: str, order: list[str] | None = None) -> DataFrame:
     """Write each ``file_col`` group as one gzip JSON-lines file named by its value.
 
     Lines are rendered in Spark (``to_json``); executors then write each
     group's lines to ``<path>/<name>`` through PyArrow's filesystem layer,
     which reaches local, HDFS and object stores alike.  One output file per
-    group is the point, so a group is written by one task.  Returns one row
+    group is the point, so a group is written by one task.  A file gets its name
+    once it is complete, so a lost task leaves no broken file.  Returns one row
     per file with its line count (an action runs when it is collected).
     """
     payload = [c for c in df.columns if c != file_col]
@@ -34,15 +50,15 @@ def write_json_files(df: DataFrame, path: str, file_col: str, order: list[str] |
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         import gzip
 
-        from pyarrow import fs as pafs
-
         pdf = pdf.sort_values(keys, kind="mergesort")
         name = str(pdf["__file"].iloc[0])
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = _filesystem(root)
         filesystem.create_dir(base, recursive=True)
         body = "".join(line + "\n" for line in pdf["__line"]).encode("utf-8")
-        with filesystem.open_output_stream(f"{base}/{name}", compression=None) as out:
+        unfinished = f"{base}/.{name}.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(unfinished, compression=None) as out:
             out.write(gzip.compress(body) if name.endswith(".gz") else body)
+        filesystem.move(unfinished, f"{base}/{name}")
         return pd.DataFrame({"file_name": [name], "lines": [len(pdf)]})
 
     return lines.groupBy("__file").applyInPandas(write, "file_name string, lines bigint")
