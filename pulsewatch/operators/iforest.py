@@ -153,14 +153,18 @@ def _collect_nodes(nodes: DataFrame) -> pd.DataFrame:
     return nodes.select(*NODE_COLUMNS).toPandas()
 
 
-def load_stored_forest(spark: SparkSession, root: str, model_name: str, version: int) -> IsolationForestModel:
-    """A forest version from the ``model_versions`` and ``forest_nodes`` tables."""
+def load_stored_forest(
+    spark: SparkSession, root: str, model_name: str, version: int, registry: str | None = None
+) -> IsolationForestModel:
+    """A forest version from the ``model_versions`` and ``forest_nodes`` tables, or from its folder in the registry."""
     from pulsewatch.operators.registry import version_info
     from pulsewatch.sources.tables import read_table
 
-    info = version_info(spark, root, model_name, version)
+    info = version_info(spark, root, model_name, version, registry)
     if info.get("kind") != "iforest":
         raise ValueError(f"{model_name} v{version} is not an isolation forest")
+    if info.get("model_path"):
+        return IsolationForestModel.load(spark, info["model_path"])
     nodes = (
         read_table(spark, root, "forest_nodes")
         .where((F.col("model_name") == model_name) & (F.col("version") == version))

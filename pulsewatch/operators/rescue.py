@@ -112,6 +112,30 @@ def parse_json_lines(
     return parsed.select(*out_cols)
 
 
+def recover_numbers(parsed: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Fill fields whose JSON value is a string that spells a number; ``recovered`` lists them by name.
+
+    ``parsed`` comes from :func:`parse_json_lines` with ``keep_map``.  ``int``
+    fields are truncated toward zero, ``bigint`` fields must be integral, and
+    a number that does not fit its type is left alone.
+    """
+    numbers = {}
+    for name, type_name in types.items():
+        value = F.try_element_at(F.col(_MAP), F.lit(name))
+        text = F.when(F.schema_of_variant(value) == "STRING", F.trim(F.try_variant_get(value, "$", "string")))
+        text = F.when(text.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text)
+        if type_name == "double":
+            number = text.try_cast("double")
+            numbers[name] = F.when(F.abs(number) < float("inf"), number)
+        else:
+            number = text.try_cast("decimal(38,18)")
+            fits = F.lit(True) if type_name == "int" else number == F.floor(number)
+            numbers[name] = F.when(fits, number.try_cast(type_name))
+    names = F.array(*[F.when(numbers[name].isNotNull(), F.lit(name)) for name in sorted(types)])
+    filled = {name: F.coalesce(number, F.col(name)) for name, number in numbers.items()}
+    return parsed.withColumns({"recovered": F.array_compact(names), **filled})
+
+
 def rescued_entries(df: DataFrame, fields: list[tuple[str, str]], line_col: str = "line") -> DataFrame:
     """One row per (line, rescued key): ``key`` and ``value_text``.
 

@@ -16,15 +16,18 @@ from pulsewatch.operators.iforest import (
     load_stored_forest,
 )
 from pulsewatch.operators.quantiles import approx_quantile, exact_quantile
-from pulsewatch.operators.registry import current_stages, stage_holder
+from pulsewatch.operators.registry import current_stages, next_version, promote, register, stage_holder
+from pulsewatch.operators.rescue import parse_json_lines, recover_numbers
 from pulsewatch.operators.sampling import train_test_split
 from pulsewatch.operators.signature import conform
 from pulsewatch.plans.common import materialize
-from pulsewatch.plans.readings import feature_projection, labelled_readings, raw_readings
+from pulsewatch.plans.readings import feature_projection, labelled_readings, landing_lines, raw_readings
 from pulsewatch.session import new_work_dir
+from pulsewatch.sources.landed import READING_FIELDS
 from pulsewatch.sources.tables import read_table
 
 FOREST_NAME = "iforest_readings"
+RATIO_FOREST_NAME = "iforest_step_ratios"
 CONTAMINATION = 0.005
 
 
@@ -33,9 +36,11 @@ def current_model_stages(spark: SparkSession, root: str) -> DataFrame:
     return current_stages(read_table(spark, root, "model_versions"), read_table(spark, root, "stage_events"))
 
 
-def production_forest(spark: SparkSession, root: str, name: str = FOREST_NAME) -> IsolationForestModel:
+def production_forest(
+    spark: SparkSession, root: str, name: str = FOREST_NAME, registry: str | None = None
+) -> IsolationForestModel:
     """The forest version currently in production, resolved once."""
-    return load_stored_forest(spark, root, name, stage_holder(spark, root, name))
+    return load_stored_forest(spark, root, name, stage_holder(spark, root, name, registry=registry), registry)
 
 
 def _with_epoch(df: DataFrame) -> DataFrame:
@@ -270,15 +275,92 @@ def train_forest_job(spark: SparkSession, root: str, registry: str | None = None
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     model = IsolationForest(num_trees=num_trees, contamination=CONTAMINATION, seed=42, key=["row_id"]).fit(train)
     registry = registry or new_work_dir(spark, "registry")
-    stored = read_table(spark, root, "model_versions").where(F.col("model_name") == FOREST_NAME)
-    version = int(stored.agg(F.max("version")).first()[0] or 0) + 1
-    path = os.path.join(registry, FOREST_NAME, str(version))
-    model.save(spark, path)
-    return _evaluate(model, {"train": train, "test": test}).withColumns(
+    version, path = store_forest(spark, root, registry, model, FOREST_NAME, _evaluate(model, {"train": train, "test": test}))
+    return spark.read.parquet(os.path.join(path, "evaluation")).withColumns(
         {"version": F.lit(version).cast("bigint"), "model_path": F.lit(path), "threshold": F.lit(model.threshold)}
     )
 
 
+def store_forest(
+    spark: SparkSession, root: str, registry: str, model: IsolationForestModel, name: str, evaluation: DataFrame
+) -> tuple[int, str]:
+    """Save a forest with its signature and ``evaluation`` as the next version of ``name``; returns version and folder."""
+    version = next_version(spark, root, name, registry)
+    path = os.path.join(registry, name, str(version))
+    model.save(spark, path)
+    evaluation.write.mode("overwrite").parquet(os.path.join(path, "evaluation"))
+    settings = {
+        "kind": "iforest",
+        "feature_names": model.feature_names,
+        "num_trees": model.num_trees,
+        "sample_size": model.sample_size,
+        "threshold": model.threshold,
+    }
+    register(spark, root, registry, name, version, path, settings)
+    return version, path
+
+
+def retrain_promote_score_job(
+    spark: SparkSession, root: str, registry: str | None = None, num_trees: int = 1000
+) -> DataFrame:
+    """Fit a forest on the training rows, make it the production version, and score all labelled readings with it.
+
+    The scoring model is found by name and stage alone, as every other job
+    finds it.  Metrics on both splits are stored in the model's folder.
+    """
+    registry = registry or new_work_dir(spark, "registry")
+    split = materialize(spark, train_test_split(_fit_input(spark, root), test_size=0.25, key=["row_id"], seed=123), "split")
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    model = IsolationForest(num_trees=num_trees, contamination=CONTAMINATION, seed=42, key=["row_id"]).fit(train)
+    version, _ = store_forest(spark, root, registry, model, FOREST_NAME, _evaluate(model, {"train": train, "test": test}))
+    promote(spark, root, registry, FOREST_NAME, version)
+
+    holder = stage_holder(spark, root, FOREST_NAME, registry=registry)
+    model = load_stored_forest(spark, root, FOREST_NAME, holder, registry)
+    return model.transform(split).select(
+        "row_id", "split", F.lit(holder).cast("bigint").alias("version"), F.lit(model.threshold).alias("threshold"), "score", "prediction"
+    )
+
+
+def with_step_ratios(df: DataFrame) -> DataFrame:
+    """Add calories and miles per step; both are null unless all signals are present and there are steps."""
+    walked = F.col("signal_1").isNotNull() & F.col("signal_2").isNotNull() & (F.col("signal_3") > 0)
+    per_step = lambda signal: F.when(walked, F.col(signal) / F.col("signal_3"))
+    return df.withColumns({"calories_per_step": per_step("signal_1"), "miles_per_step": per_step("signal_2")})
+
+
+def ratio_forest_job(spark: SparkSession, root: str, registry: str | None = None, num_trees: int = 1000) -> DataFrame:
+    """Score labelled readings with a forest on calories and miles per step.
+
+    An injected anomaly keeps plausible signals but not their proportion, so
+    this forest finds what the production forest misses.  Metrics of both on
+    the same test rows are stored in the model's folder.
+    """
+    registry = registry or new_work_dir(spark, "registry")
+    features = ["calories_per_step", "miles_per_step"]
+    rows = with_step_ratios(train_test_split(_fit_input(spark, root), test_size=0.25, key=["row_id"], seed=123))
+    split = materialize(spark, rows, "split")
+    forest = IsolationForest(features, num_trees, contamination=CONTAMINATION, seed=42, key=["row_id"])
+    model = forest.fit(split.where("split = 'train'"))
+    test = split.where("split = 'test' AND calories_per_step IS NOT NULL")
+    compared = _evaluate(model, {RATIO_FOREST_NAME: test}).union(_evaluate(production_forest(spark, root), {FOREST_NAME: test}))
+    store_forest(spark, root, registry, model, RATIO_FOREST_NAME, compared.withColumnRenamed("split", "model"))
+    return model.transform(split).select(
+        "row_id", "split", *features, F.lit(model.threshold).alias("threshold"), "score", "prediction"
+    )
+
+
+def rescued_reading_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Landed readings whose device or signals arrived as text, with those numbers recovered and scored."""
+    model = production_forest(spark, root)
+    lines = landing_lines(spark, root).where(F.length("line") > 0)
+    types = {"device_id": "bigint", "signal_1": "double", "signal_2": "double", "signal_3": "int"}
+    parsed = parse_json_lines(lines, READING_FIELDS, keep_map=True).withColumn("signal_3", F.col("signal_3").try_cast("int"))
+    found = recover_numbers(parsed, types).where(F.size("recovered") > 0)
+    readings = model.transform(_with_epoch(found)).withColumn("timestamp", parse_reading_time("timestamp"))
+    return readings.select("file_name", "line_no", "recovered", "timestamp", *types, "score", "prediction")
+
+
 # Reference SQL (DuckDB) for the stage resolution; tests compare with it.
 CURRENT_MODEL_STAGES_SQL = """
 WITH ev AS (

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch.functions.times import parse_reading_time
 from pulsewatch.operators.prepare import inject_anomalies
@@ -109,14 +110,18 @@ def stream_readings(spark: SparkSession, landing_dir: str, out: str, checkpoint:
     return out
 
 
-def scored_stream(spark: SparkSession, root: str, landing_dir: str, state_dir: str, max_files: int = 1) -> DataFrame:
+def scored_stream(
+    spark: SparkSession, root: str, landing_dir: str, state_dir: str, max_files: int = 1, registry: str | None = None
+) -> DataFrame:
     """The scoring stream over a landing folder, not yet started.
 
     Pins the landing schema under ``state_dir`` on the first call and
-    resolves the production forest once per start.
+    resolves the production forest once per start; ``registry`` holds
+    versions trained and promoted later.  Known fields keep their types
+    whatever was pinned.
     """
     files.pinned_schema(spark, landing_dir, os.path.join(state_dir, "schema"))
-    model = production_forest(spark, root)
+    model = production_forest(spark, root, registry=registry)
     parsed = files.read_reading_stream(spark, landing_dir, max_files, rescue=True)
     return files.score_readings(files.scoring_input(parsed), model)
 
@@ -134,6 +139,36 @@ def stream_scoring(
     return out
 
 
+def start_scoring(
+    spark: SparkSession,
+    root: str,
+    landing_dir: str,
+    out: str,
+    state_dir: str,
+    interval: str = "5 seconds",
+    max_files: int = 100,
+    registry: str | None = None,
+) -> StreamingQuery:
+    """Keep scoring files as they land, until the returned query is stopped.
+
+    Each ``interval`` up to ``max_files`` new files are scored and committed
+    to the table at ``out``, which can be read meanwhile.
+    """
+    stream = scored_stream(spark, root, landing_dir, state_dir, max_files, registry)
+    return sinks.start_to_parquet(stream, out, os.path.join(state_dir, "checkpoint"), interval)
+
+
+def scored_file_report(spark: SparkSession, scored_path: str) -> DataFrame:
+    """Per landed file: scored records, and how many were flagged, left without a verdict, or rescued."""
+    number = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    return sinks.read_committed(spark, scored_path).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        number(F.col("prediction") == -1, "flagged"),
+        number(F.col("prediction").isNull(), "unscored"),
+        number(F.col("_rescued_data").isNotNull(), "rescued"),
+    )
+
+
 def stream_scoring_to_table(
     spark: SparkSession, root: str, landing_dir: str, table: str, path: str, state_dir: str
 ) -> DataFrame:

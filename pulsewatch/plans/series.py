@@ -16,6 +16,8 @@ from pulsewatch.sources.tables import read_table
 
 AE_NAME = "autoencoder_series"
 WINDOW = 10
+EPOCHS = 100
+LEARNING_RATE = 1e-3
 
 
 def series_points(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +126,36 @@ def autoencoder_fit(spark: SparkSession, root: str) -> DataFrame:
     return ae.layers_frame(spark, layers)
 
 
+def autoencoder_run_record(spark: SparkSession, root: str, registry: str | None = None) -> DataFrame:
+    """Train as in :func:`autoencoder_fit`, store the model with a record of the run, and return the record."""
+    windows = _training_windows(spark, root)
+    try:
+        layers = stored_layers(spark, root, 1)
+        if not windows.isEmpty():
+            layers, _ = ae.train(windows, layers, epochs=EPOCHS, lr=LEARNING_RATE)
+        path = os.path.join(registry or new_work_dir(spark, "ae-registry"), AE_NAME, "trained")
+        ae.save(spark, layers, path, WINDOW)
+        return _record_run(spark, path, ae.reconstruct(windows, layers))
+    finally:
+        windows.unpersist()
+
+
+def _record_run(spark: SparkSession, path: str, scored: DataFrame) -> DataFrame:
+    """Write training parameters and error statistics to a model's folder and read them back."""
+    deviation = F.stddev_samp("error")
+    record = scored.agg(
+        F.lit(EPOCHS).alias("epochs"),
+        F.lit(LEARNING_RATE).alias("learning_rate"),
+        F.lit("Adam").alias("optimizer"),
+        F.count(F.lit(1)).alias("windows"),
+        F.avg("error").alias("losses_mean"),
+        deviation.alias("losses_std"),
+        (F.avg("error") + 2 * deviation).alias("threshold"),
+    )
+    record.write.mode("overwrite").parquet(os.path.join(path, "run"))
+    return spark.read.parquet(os.path.join(path, "run"))
+
+
 def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Whole-data training loss at every tenth epoch."""
     _, history = _fit_from_stored(spark, root)
@@ -148,11 +180,14 @@ def autoencoder_series_job(spark: SparkSession, root: str, registry: str | None
     with the stored model's path.
     """
     windows = _training_windows(spark, root, spiked_points(spark, root))
-    layers, history = ae.train(windows, ae.init_layers([WINDOW, 5, 2, 5, WINDOW], seed=seed), epochs=100)
+    layers, history = ae.train(windows, ae.init_layers([WINDOW, 5, 2, 5, WINDOW], seed=seed), epochs=EPOCHS, lr=LEARNING_RATE)
     registry = registry or new_work_dir(spark, "ae-registry")
     path = os.path.join(registry, AE_NAME, "trained")
     ae.save(spark, layers, path, WINDOW)
-    flagged = sequences.flag_above(ae.reconstruct(windows, layers))
+    windows.unpersist()
+    scored = ae.reconstruct(windows, layers)
+    _record_run(spark, path, scored)
+    flagged = sequences.flag_above(scored)
     final_loss = history[-1][1] if history else None
     return flagged.select(
         "series_id", "pos", "end_pos", "error", "threshold",

@@ -14,23 +14,40 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from pulsewatch.functions.times import epoch_seconds, parse_reading_time
 from pulsewatch.operators.iforest import verdict
-from pulsewatch.operators.rescue import parse_json_lines
+from pulsewatch.operators.rescue import json_object, parse_json_lines
 from pulsewatch.sources.landed import READING_FIELDS
 
 RESCUE = "_rescued_data"
 
 
+def infer_schema(spark: SparkSession, landing_dir: str) -> StructType:
+    """The fields of the first landed file by name, in name order, with ``_rescued_data`` last.
+
+    Keys are case-sensitive.  Integral numbers are bigint, other numbers
+    double; nested values and keys with values of several kinds are string.
+    """
+    first = spark.read.format("binaryFile").load(landing_dir).agg(F.min("path")).first()[0]
+    if first is None:
+        raise FileNotFoundError(f"no file has landed in {landing_dir}")
+    entries = spark.read.text(first).select(F.explode(json_object("value")).alias("name", "value"))
+    kinds = entries.groupBy("name").agg(F.schema_of_variant_agg("value").alias("kind")).orderBy("name").collect()
+
+    def field_type(kind: str) -> DataType:
+        number = DoubleType() if kind.startswith(("DECIMAL", "DOUBLE", "FLOAT")) else StringType()
+        return {"BIGINT": LongType(), "BOOLEAN": BooleanType()}.get(kind, number)
+
+    return StructType([*(StructField(r.name, field_type(r.kind)) for r in kinds), StructField(RESCUE, StringType())])
+
+
 def pinned_schema(spark: SparkSession, landing_dir: str, location: str) -> StructType:
     """The landing folder's schema, inferred at the first call and stored at ``location``.
 
     Later calls return the stored schema unchanged, whatever has landed
-    since, so a restarted stream keeps its columns and new keys are rescued.
-    Fields are in name order (as JSON inference gives them), followed by
-    the rescue column.
+    since, so it records what the stream started from.
     """
     stored = os.path.join(location, "schema")
     try:
@@ -39,9 +56,7 @@ def pinned_schema(spark: SparkSession, landing_dir: str, location: str) -> Struc
             return StructType.fromJson(json.loads(text))
     except AnalysisException:
         pass
-    inferred = spark.read.option("mode", "PERMISSIVE").json(landing_dir).schema
-    fields = sorted((f for f in inferred.fields if f.name != "_corrupt_record"), key=lambda f: f.name)
-    schema = StructType(list(fields) + [StructField(RESCUE, StringType(), True)])
+    schema = infer_schema(spark, landing_dir)
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(stored)
     return schema
 
