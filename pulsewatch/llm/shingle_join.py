@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.common import broadcast_if_small
@@ -165,9 +165,21 @@ def linking_pairs(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     return out
 
 
-def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
-    """Links within families (``id, component``), from every pair of their blocks."""
-    blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+def _meeting_often(rows: DataFrame) -> DataFrame:
+    """The ranges of documents that share enough of them, in that size class, to have a partner."""
+    shared = F.count(F.lit(1)).over(Window.partitionBy("doc", "bound"))
+    return rows.withColumn("shared", shared).where(F.col("shared") >= F.col("bound") % 2**22).drop("shared")
+
+
+def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 512, shingles: int = 1_000_000) -> DataFrame:
+    """Links within families (``id, component``), from every pair of their blocks.
+
+    A block holds about ``block`` documents and ``shingles`` shingles at most,
+    so long documents need no more memory than short ones.
+    """
+    sized = families.join(sets.select(F.col("doc").alias("id"), "n"), "id")
+    needed = F.greatest(F.count(F.lit(1)) / block, F.sum("n") / shingles)
+    blocks = sized.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     spread = (
         families.join(blocks, "component")
@@ -180,7 +192,7 @@ def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int =
         found = linking_pairs(batch["doc"].to_numpy(), [np.frombuffer(x, np.uint64) for x in batch["hashes"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return spread.join(sets, "doc").groupBy("component", "i", "j").applyInPandas(multiply, "a long, b long")
+    return spread.join(sets.drop("n"), "doc").groupBy("component", "i", "j").applyInPandas(multiply, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -209,20 +221,19 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = materialize(spark, whole.where("n > 0 AND doc != first").select("doc", F.col("first").alias("of")).distinct(), "set-copies")
 
     # One row per range and distinct set, of documents with enough shared ranges to have a partner.
-    least = F.col("bound") % 2**22
     distinct = shared.where("bound >= 0").join(broadcast_if_small(copies.select("doc")), "doc", "left_anti")
-    able = distinct.groupBy("doc", "bound").count().where(F.col("count") >= least).select("doc", "bound")
-    ranges = materialize(spark, distinct.select("key", "doc", "bound").join(able, ["doc", "bound"]), "candidate-ranges")
+    ranges = materialize(spark, _meeting_often(distinct.select("key", "doc", "bound")), "candidate-ranges")
     wanted = materialize(spark, ranges.select("doc").distinct(), "candidates")
 
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
-                hashes = [shingle_hashes(t.as_py()).tobytes() for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes, pa.binary())], names=["doc", "hashes"])
+                hashes = [shingle_hashes(t.as_py()) for t in part.column(1)]
+                sizes, packed = pa.array([len(h) for h in hashes], pa.int64()), pa.array([h.tobytes() for h in hashes], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), sizes, packed], names=["doc", "n", "hashes"])
 
     sets = materialize(
-        spark, texts.join(broadcast_if_small(wanted), "doc").mapInArrow(hash_sets, "doc long, hashes binary"), "candidate-sets"
+        spark, texts.join(broadcast_if_small(wanted), "doc").mapInArrow(hash_sets, "doc long, n long, hashes binary"), "candidate-sets"
     )
 
     links = materialize(spark, copies.select(F.col("doc").alias("a"), F.col("of").alias("b")), "links")
@@ -241,10 +252,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Ranges that several classes share, of documents that have enough of them.
     placed = materialize(spark, ranges.join(classes, "doc"), "classed-ranges")
-    several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("doc").alias("pivot"))
-    opened = materialize(spark, placed.join(several.where("low != high").select("key", "pivot"), "key"), "open-ranges")
-    able = opened.groupBy("doc", "bound").count().where(F.col("count") >= least).select("doc", "bound")
-    near = opened.join(able, ["doc", "bound"]).select("key", "doc")
+    several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    opened = placed.join(several.where("low != high").select("key"), "key").select("key", "doc", "bound")
+    near = materialize(spark, _meeting_often(opened).select("key", "doc"), "open-ranges")
     near = near.join(near.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc != pivot")
     families = connected_components(near.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
     links = links.union(joined).union(materialize(spark, _multiplied(families, sets, percent), "links"))

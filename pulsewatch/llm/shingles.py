@@ -28,9 +28,12 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that all bits depend on all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def shingle_hashes(text: str | bytes | None, words: int = 5) -> np.ndarray:
@@ -58,4 +61,5 @@ def shingle_hashes(text: str | bytes | None, words: int = 5) -> np.ndarray:
         last = ends[at + size - 1 : stop + size - 1] - 1 - base
         found.append((sums[last] - sums[first]) * down[first])
         at = stop
-    return np.unique(mix(np.concatenate(found)))
+    hashes = np.sort(mix(np.concatenate(found)))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
