@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ ENDS = {
     "dt": ("dt dd", "dl"),
     "dd": ("dt dd", "dl"),
     "option": ("option", "select"),
+    "optgroup": ("optgroup", "select"),
     "td": ("td th", "table"),
     "th": ("td th", "table"),
     "tr": ("tr", "table"),
@@ -41,54 +43,82 @@ ENDS = {
     "body": ("head", "html"),
 } | {tag: ("p", "td th li table button") for tag in (SPACED | PLAIN) - set("li dt dd option tr caption body html".split())}
 ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
+#: End tags reach no further up than these; those of inline elements also stop at hidden blocks.
+BLOCKS = SPACED | PLAIN | UNSEEN | frozenset("table thead tbody tfoot td th colgroup button select".split())
+WALL = "hidden block"
+WALLS = ("table", "template")
+LIST_ITEM_WALLS = (*WALLS, "ul", "ol")
+INLINE_WALLS = (*WALLS, WALL)
+#: Anything else ends the head.
+METADATA = frozenset("base link meta title noscript noframes style script template".split())
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|(?:^|\s)style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 MAX_DEPTH = 200
 MAX_COLUMN = 40
 
 
-def _close(stack: list, names: frozenset, within: frozenset) -> None:
-    """End the nearest open element of ``names`` and all inside it."""
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth][0] in names:
-            del stack[depth:]
-            return
-        if stack[depth][0] in within:
-            return
-
-
 def build_tree(page: str) -> list:
-    """The page as nested ``[tag, children]``; hidden elements are left out."""
-    root: list = ["", []]
-    stack, pos = [root], 0
+    """The page as nested ``[tag, children]``; hidden elements are left out.
 
-    def open_element(tag: str) -> None:
-        node = [tag, []]
-        stack[-1][1].append(node)
-        if len(stack) < MAX_DEPTH:  # deeper elements become siblings, so their text stays
-            stack.append(node)
+    Hidden elements are open like all others, so the same end tags close them,
+    but their nodes hang on no parent.
+    """
+    root: list = ["", []]
+    stack, pos = [("", root[1], False)], 0
+    depths = defaultdict(list)  # where elements of each name are open, so deep pages take linear time
+
+    def nearest(names) -> int:
+        return max((depths[name][-1] for name in names if depths[name]), default=0)
+
+    def close(names, within) -> None:
+        """End the nearest open element of ``names`` and all inside it, unless one of ``within`` is nearer."""
+        depth = nearest(names)
+        if depth and depth > nearest(within):
+            close_from(depth)
+
+    def close_from(depth: int) -> None:
+        while len(stack) > depth:
+            tag, _, wall = stack.pop()
+            depths[tag].pop()
+            if wall:
+                depths[WALL].pop()
+
+    def open_element(tag: str, hidden: bool = False) -> None:
+        children: list = []
+        if not hidden:
+            stack[-1][1].append([tag, children])
+            if len(stack) >= MAX_DEPTH:  # what deeper elements hold goes beside them, so their text stays
+                children = stack[-1][1]
+        wall = hidden and tag in BLOCKS
+        for name in (tag, WALL) if wall else (tag,):
+            depths[name].append(len(stack))
+        stack.append((tag, children, wall))
+
+    def add_text(text: str) -> None:
+        if stack[-1][0] == "head" and text.strip():
+            close_from(len(stack) - 1)
+        stack[-1][1].append(html.unescape(text))
 
-    skipped = None  # the hidden element we are in, with the number of open ones of its name
     while match := TAG.search(page, pos):
-        if skipped is None and match.start() > pos:
-            stack[-1][1].append(html.unescape(page[pos : match.start()]))
+        if match.start() > pos:
+            add_text(page[pos : match.start()])
         pos = match.end()
         if not match[2]:
             continue
         end, tag, attributes = match[1], match[2].lower(), match[3]
-        if skipped:
-            skipped[1] += 0 if tag != skipped[0] else -1 if end else 1
-            skipped = skipped if skipped[1] else None
-            continue
         if end:
             if tag == "br":
                 stack[-1][1].append(["br", []])
             elif tag not in VOID:
-                _close(stack, frozenset([tag]), frozenset(["table"] if tag != "table" else []))
+                close((tag,), () if tag == "table" else LIST_ITEM_WALLS if tag == "li" else WALLS if tag in BLOCKS else INLINE_WALLS)
             continue
+        if stack[-1][0] == "head" and tag not in METADATA:
+            close_from(len(stack) - 1)
         ended, within = ENDS.get(tag, (None, None))
         if ended:
-            _close(stack, ended, within)
-        hidden = tag in UNSEEN or (attributes and HIDDEN.search(attributes))
+            close(ended, within)
+        if tag in ("li", "dt", "dd"):
+            close(*ENDS["p"])
+        hidden = tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
         if tag in RAW and not attributes.endswith("/"):
             closing = re.compile(f"</{re.escape(tag)}[^>]*>|\\Z", re.I).search(page, pos)
             if not hidden:
@@ -97,16 +127,11 @@ def build_tree(page: str) -> list:
         elif tag in VOID:
             if not hidden:
                 stack[-1][1].append([tag, []])
-        elif hidden:
-            skipped = None if attributes.endswith("/") else [tag, 1]
-            if tag == "head" and "</head" not in page[pos:].lower():
-                skipped = None
-        else:
+        elif not (hidden and attributes.endswith("/")):
             if tag in ("td", "th") and stack[-1][0] != "tr":
                 open_element("tr")
-            open_element(tag)
-    if skipped is None:
-        stack[-1][1].append(html.unescape(page[pos:]))
+            open_element(tag, hidden)
+    add_text(page[pos:])
     return root
 
 
