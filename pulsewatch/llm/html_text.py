@@ -43,6 +43,12 @@ ENDS = {
     "body": ("head", "html"),
 } | {tag: ("p", "td th li table button") for tag in (SPACED | PLAIN) - set("li dt dd option tr caption body html".split())}
 ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
+#: Parts of a table end all that is open in it down to these, wrappers such as a form included.
+TABLE_PARTS = (
+    dict.fromkeys(("caption", "colgroup", "thead", "tbody", "tfoot"), ("table", "template"))
+    | {"tr": ("thead", "tbody", "tfoot", "table", "template")}
+    | dict.fromkeys(("td", "th"), ("tr", "thead", "tbody", "tfoot", "table", "template"))
+)
 #: End tags reach no further up than these; those of inline elements also stop at hidden blocks.
 BLOCKS = SPACED | PLAIN | UNSEEN | frozenset("table thead tbody tfoot td th colgroup button select".split())
 WALL = "hidden block"
@@ -118,6 +124,8 @@ def build_tree(page: str) -> list:
             close(ended, within)
         if tag in ("li", "dt", "dd"):
             close(*ENDS["p"])
+        if depth := nearest(TABLE_PARTS.get(tag, ())):
+            close_from(depth + 1)
         hidden = tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
         if tag in RAW and not attributes.endswith("/"):
             closing = re.compile(f"</{re.escape(tag)}[^>]*>|\\Z", re.I).search(page, pos)
@@ -135,23 +143,26 @@ def build_tree(page: str) -> list:
     return root
 
 
-def _rows(node: list) -> list[list[str]]:
-    """Cell texts of a table's own rows."""
-    found = []
+def _table_parts(node: list, rows: list, loose: list) -> None:
+    """Sort a table's own content into rows of cell texts and what stands outside of cells."""
     for child in node[1]:
-        if isinstance(child, list) and child[0] == "tr":
+        tag = child[0] if isinstance(child, list) else ""
+        if tag == "tr":
             cells = [c for c in child[1] if isinstance(c, list) and c[0] in ("td", "th")]
-            found.append([" ".join(layout(c[1]).split()) for c in cells])
-        elif isinstance(child, list) and child[0] in ("thead", "tbody", "tfoot"):
-            found += _rows(child)
-    return found
+            rows.append([" ".join(layout(c[1]).split()) for c in cells])
+            loose += [c for c in child[1] if not (isinstance(c, list) and c[0] in ("td", "th"))]
+        elif tag in ("thead", "tbody", "tfoot", "colgroup"):
+            _table_parts(child, rows, loose)
+        else:
+            loose.append(child)
 
 
 def _table(node: list, put) -> None:
-    loose = [c for c in node[1] if not (isinstance(c, list) and c[0] in ("tr", "thead", "tbody", "tfoot", "colgroup"))]
+    """What stands outside of cells comes first, as browsers move it in front of the table."""
+    rows, loose = [], []
+    _table_parts(node, rows, loose)
     for child in loose:
         _place(child, put, 0, None)
-    rows = _rows(node)
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for i, cell in enumerate(row):
