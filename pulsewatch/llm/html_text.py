@@ -57,11 +57,21 @@ LIST_ITEM_WALLS = (*WALLS, "ul", "ol")
 INLINE_WALLS = (*WALLS, WALL)
 #: Anything else ends the head.
 METADATA = frozenset("base link meta title noscript noframes style script template".split())
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|(?:^|\s)style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
+UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 MAX_DEPTH = 200
 MAX_COLUMN = 40
 
 
+def _hides(attributes: str) -> bool:
+    """True if a tag has the attribute ``hidden`` or a style that hides it; words in other values do not count."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or (name == "style" and UNSEEN_STYLE.search(html.unescape("".join(values)))):
+            return True
+    return False
+
+
 def build_tree(page: str) -> list:
     """The page as nested ``[tag, children]``; hidden elements are left out.
 
@@ -126,7 +136,7 @@ def build_tree(page: str) -> list:
             close(*ENDS["p"])
         if depth := nearest(TABLE_PARTS.get(tag, ())):
             close_from(depth + 1)
-        hidden = tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+        hidden = tag in UNSEEN or _hides(attributes)
         if tag in RAW and not attributes.endswith("/"):
             closing = re.compile(f"</{re.escape(tag)}[^>]*>|\\Z", re.I).search(page, pos)
             if not hidden:
