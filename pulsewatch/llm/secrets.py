@@ -2,8 +2,8 @@
 
 Patterns give labelled secrets.  Unlabelled opaque strings are ambiguous on
 their own: sample keys from manuals look just like real ones.  Corpus-wide
-ownership separates them: a value held by many owners is a copied example, a
-value that one owner holds looks live.
+spread separates them: a value held by several owners or in many different
+documents is a copied example, a value in few documents of one owner looks live.
 """
 
 from __future__ import annotations
@@ -53,14 +53,14 @@ def secret_candidates(text: Column) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3, example_documents: int = 10) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text`` and the owner column).
 
     Returns ``doc_id, key, spans, base``: ``key`` identifies id and text; ``spans`` holds every secret as
     ``start, rank, kind, end, live``; ``base`` those found by a labelled
-    pattern.  Each document counts as a repository of its owner.  A value
-    found at ``example_owners`` or more owners is a copied example
-    (``live = false``).  Opaque strings count as secrets only if live and if no
+    pattern.  A value found at ``example_owners`` or more owners, or in
+    ``example_documents`` or more different texts whoever owns them, is a
+    copied example (``live = false``).  Opaque strings count as secrets only if live and if no
     labelled span overlaps them.  Null or empty text has no secrets; a null
     owner counts as one owner; repeated rows are judged separately.
     """
@@ -71,21 +71,17 @@ def find_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             _key("doc_id", "text").alias("key"),
+            F.xxhash64("text").alias("document"),
             F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
             secret_candidates(F.col("text")).alias("found"),
         ),
         "secret-candidates",
     )
-    each = found.select("row", "owner", F.explode("found").alias("c")).select("row", "owner", "c.*")
-    owners = (
-        each.groupBy("hash", "owner")
-        .agg(F.count(F.lit(1)).alias("uses"))
-        .groupBy("hash")
-        .agg(F.count(F.lit(1)).alias("owners"))
-    )
+    each = found.select("row", "document", "owner", F.explode("found").alias("c")).select("row", "document", "owner", "c.*")
+    spread = each.groupBy("hash").agg(F.countDistinct("document").alias("documents"), F.countDistinct("owner").alias("owners"))
     judged = (
-        each.join(owners, "hash")
-        .withColumn("live", F.col("owners") < example_owners)
+        each.join(spread, "hash")
+        .withColumn("live", (F.col("owners") < example_owners) & (F.col("documents") < example_documents))
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "end", "live"))).alias("spans"))
     )
