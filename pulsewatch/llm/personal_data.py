@@ -4,7 +4,7 @@ Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 These seeds induce lexical patterns: the words in front of them.  Patterns and
 the identifier-like strings they introduce form a graph that is scored in
 turns.  A pattern is trusted by the share of its instances that are trusted,
-an instance by its best pattern.  Strings that only trusted patterns introduce
+an instance by any trusted pattern, until no further pattern becomes trusted.  Strings that only trusted patterns introduce
 are reported too, whatever their shape.
 """
 
@@ -65,7 +65,7 @@ def _context(text: Column, start: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_extract(left, r"(\S*\s*\S*[\s:=(<\x22']*)$", 1)), "[0-9]+", "0")
 
 
-def find_personal_data(docs: DataFrame, turns: int = 3, min_support: int = 5, trust: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_support: int = 5, trust: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): ``doc_id, base, spans``.
 
     ``base`` has the spans of the fixed patterns, ``spans`` also those that
@@ -95,20 +95,27 @@ def find_personal_data(docs: DataFrame, turns: int = 3, min_support: int = 5, tr
         seen.groupBy("pattern", "instance").agg(F.max((F.col("s.kind") != "context").cast("double")).alias("seed")),
         "personal-data-graph",
     )
-    scored = edges.withColumn("score", F.col("seed"))
-    for _ in range(turns):
-        patterns = (
+    scored, known = edges.withColumn("score", F.col("seed")), 0
+    while True:
+        patterns = materialize(
+            spark,
             scored.groupBy("pattern")
             .agg(F.count(F.lit(1)).alias("support"), F.avg("score").alias("confidence"))
             .where((F.col("support") >= min_support) & (F.col("confidence") >= trust))
+            .select("pattern"),
+            "personal-data-patterns",
         )
-        trusted = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("best"))
+        trusted = patterns.count()
+        if trusted == known:  # trust is never withdrawn, so an equal number means the same patterns
+            break
+        known = trusted
+        reached = edges.join(patterns, "pattern").select("instance").distinct().withColumn("reached", F.lit(1.0))
         scored = materialize(
             spark,
-            edges.join(trusted, "instance", "left").withColumn("score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best"),
+            edges.join(reached, "instance", "left").withColumn("score", F.greatest("seed", F.coalesce("reached", F.lit(0.0)))).drop("reached"),
             "personal-data-scores",
         )
-    new = scored.where((F.col("seed") == 0) & (F.col("score") >= trust)).select("pattern", "instance")
+    new = scored.where((F.col("seed") == 0) & (F.col("score") == 1)).select("pattern", "instance")
     added = (
         seen.where(F.col("s.kind") == "context")
         .join(new, ["pattern", "instance"])
