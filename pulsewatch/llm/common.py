@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsewatch.plans.common import materialize
+
 BROADCAST_ROWS = 2_000_000
 
 WORD = r"[^ \x09-\x0D]+"
@@ -19,6 +21,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_place``, a number for each different pair of ``doc_id`` and text.
+
+    Places are ordered by id, those without an id last.  Ids that are all
+    present and different are their own places.
+    """
+    number = F.col("doc_id").cast("long")
+    if docs.groupBy(number.alias("id")).count().where("count > 1 OR id IS NULL").isEmpty():
+        return docs.withColumn("_place", number)
+    marked = docs.select("*", number.alias("_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("_mark"))
+    ordered = marked.select("_id", "_mark").distinct().orderBy(F.asc_nulls_last("_id"), "_mark")
+    places = materialize(docs.sparkSession, ordered.withColumn("_place", F.monotonically_increasing_id()), "places").alias("p")
+    same = F.col("m._id").eqNullSafe(F.col("p._id")) & (F.col("m._mark") == F.col("p._mark"))
+    placed = marked.alias("m").join(broadcast_if_small(places, 500_000), same)
+    return placed.select(*[F.col(f"m.`{c}`") for c in docs.columns], "p._place")
+
+
 def text_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start,end,value>>``.
 

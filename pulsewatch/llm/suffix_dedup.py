@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import broadcast_if_small
+from pulsewatch.llm.common import broadcast_if_small, with_place
 from pulsewatch.llm.shingles import BYTE_VALUES, CHUNK, _tables, mix
 from pulsewatch.plans.common import materialize
 
@@ -182,11 +182,11 @@ def _merge(spans: np.ndarray) -> np.ndarray:
 def repeated_spans(docs: DataFrame, large_bucket: int = 4096) -> DataFrame:
     """``doc, spans``: merged byte spans that repeat an earlier part, packed as ``start << 32 | stop``.
 
-    Buckets of more than ``large_bucket`` different stretches are not sorted
+    Different texts need different ids.  Buckets of more than ``large_bucket`` different stretches are not sorted
     as one.  Their strings of ``LENGTH`` bytes are spread by content instead.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     by_place = lambda places: (
         places.repartition("anchor")
         .sortWithinPartitions("anchor", "stretch", "doc", "start")
@@ -243,10 +243,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     earlier: in a document with a smaller id, or before in the same one.  All
     strings are judged on the input.  Adds ``n_bytes``, ``n_removed``,
     ``n_spans`` and ``kept`` (binary, as a span may end inside a character).
-    Null text counts as empty; documents without an id come last.  Rows that
-    repeat an id count as one place and lose the same spans.
+    Null text counts as empty; documents without an id come last.  Different
+    texts with the same id, or without one, are documents of their own; rows
+    that repeat both id and text count as one place and lose the same spans.
     """
-    spans = materialize(docs.sparkSession, repeated_spans(docs), "repeated-spans")
+    placed = with_place(docs)
+    spans = materialize(docs.sparkSession, repeated_spans(placed.select(F.col("_place").alias("doc_id"), "text")), "repeated-spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def strip(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
@@ -261,10 +263,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((len(raw), removed, n, b"".join([*kept, raw[at:]])))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    key = F.coalesce(F.col("d.doc_id").cast("long"), F.lit(2**63 - 1))
     return (
-        docs.alias("d")
-        .join(broadcast_if_small(spans, 500_000).alias("s"), key == F.col("s.doc"), "left")
+        placed.alias("d")
+        .join(broadcast_if_small(spans, 500_000).alias("s"), F.col("d._place") == F.col("s.doc"), "left")
         .select("d.*", strip(F.col("d.text"), F.col("s.spans")).alias("_left"))
         .select(*[F.col(f"`{c}`") for c in docs.columns], "_left.*")
     )
