@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import broadcast_if_small
+from pulsewatch.llm.common import broadcast_if_small, with_place
 from pulsewatch.llm.decontaminate import without_benchmark_passages
 from pulsewatch.llm.language import UNDETERMINED, fit_language_model, identify_language
 from pulsewatch.llm.mixing import fair_queue_mix
 from pulsewatch.llm.secrets import redact_live_secrets
-from pulsewatch.llm.shingle_join import near_duplicate_classes
+from pulsewatch.llm.shingle_join import place_classes
 from pulsewatch.plans.common import materialize
 from pulsewatch.sources.tables import read_table
 
@@ -27,14 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate class; documents without an id stay."""
-    classes = near_duplicate_classes(docs)
-    others = materialize(spark, classes.where("component_id != doc_id").select("doc_id").distinct(), "class-members")
-    kept = docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
-    ids = docs.where("doc_id IS NOT NULL").select("doc_id")
-    if ids.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    """Keep one document of every near-duplicate class, the one with the smallest id if any has one."""
+    placed = with_place(docs)
+    others = materialize(spark, place_classes(placed).where("component != _place").select("_place"), "class-members")
+    kept = placed.join(broadcast_if_small(others), "_place", "left_anti")
+    if not placed.groupBy("_place").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_place"])
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

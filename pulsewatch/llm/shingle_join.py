@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import broadcast_if_small
+from pulsewatch.llm.common import broadcast_if_small, with_place
 from pulsewatch.llm.components import connected_components
 from pulsewatch.llm.shingles import mix, shingle_hashes
 from pulsewatch.plans.common import materialize
@@ -200,18 +200,31 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Two documents link if their sets of distinct five-word shingles have a
     Jaccard similarity of ``percent`` or more; ``component_id`` is the smallest
-    id reachable by links.  Texts without words have size 0 and link with
-    nothing.  Rows that repeat an id are one document with all their links.
-    Rows without an id get their size and no component.
+    id reachable by links, null if no document of the class has one.  Texts
+    without words have size 0 and link with nothing.  Different texts with the
+    same id, or without one, are documents of their own.
     """
-    spark = docs.sparkSession
+    placed = with_place(docs)
+    found = place_classes(placed, percent)
+    other = placed.where("NOT doc_id <=> _place").select(F.col("_place").alias("component"), F.col("doc_id").cast("long").alias("name")).distinct()
+    names = materialize(docs.sparkSession, other.withColumn("named", F.lit(True)), "place-names")
+    return (
+        placed.select("doc_id", "_place")
+        .join(found, "_place")
+        .join(broadcast_if_small(names), "component", "left")
+        .select("doc_id", "n_shingles", F.when(F.col("named"), F.col("name")).otherwise(F.col("component")).alias("component_id"))
+    )
+
+
+def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
+    """``_place, n_shingles, component`` per place of ``placed`` (``_place, text``); a component is its smallest place."""
+    spark = placed.sparkSession
     if percent < 80:
         raise ValueError("the join is exact from a similarity of 80 percent on")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary").alias("text"))
+    texts = placed.select(F.col("_place").alias("doc"), F.col("text").cast("binary").alias("text"))
     shared = materialize(
         spark,
-        texts.where("doc IS NOT NULL")
-        .mapInArrow(_incidence(percent), ROWS)
+        texts.mapInArrow(_incidence(percent), ROWS)
         .repartition("key")
         .sortWithinPartitions("key", "doc")
         .mapInArrow(_shared_only, f"{ROWS}, first long"),
@@ -260,7 +273,6 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = links.union(joined).union(materialize(spark, _multiplied(families, sets, percent), "links"))
     found = connected_components(links)
     sizes = whole.groupBy(F.col("doc").alias("id")).agg(F.max("n").alias("n"))
-    result = sizes.join(found, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
-    return docs.select("doc_id").join(result, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", F.coalesce("n_shingles", F.lit(0).cast("long")).alias("n_shingles"), "component_id"
+    return sizes.join(found, "id", "left").select(
+        F.col("id").alias("_place"), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component")
     )
