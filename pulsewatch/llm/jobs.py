@@ -19,6 +19,7 @@ from pulsewatch.llm.shingle_join import near_duplicate_classes
 from pulsewatch.llm.suffix_dedup import remove_repeats
 from pulsewatch.llm.token_counts import count_tokens
 from pulsewatch.llm.vector_topk import quantised, top_inner_products
+from pulsewatch.llm.word_table import decode, encode
 from pulsewatch.sources.tables import read_table
 
 
@@ -72,3 +73,14 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without byte strings that appear earlier in the corpus."""
     left = remove_repeats(read_table(spark, root, "documents", ["doc_id", "text"]))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Number and hash of every document's token ids, and the hash of the text they decode to."""
+    coded = decode(encode(read_table(spark, root, "documents", ["doc_id", "text"])))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
