@@ -1,13 +1,11 @@
 """Encode texts through a table of their distinct words, and decode ids through a table of pieces.
 
 Meant for tokenizers that drop white space, so that a text's ids are the ids
-of its words in order.  Spark splits the texts and counts the words, every
-distinct word is encoded once, and its ids are joined back at each of its
-positions:
-
-* The most used words, up to ``table_bytes``, are joined in memory on every worker.
-* Other repeated words are joined by shuffle, document by document.
-* A word that occurs once in all texts is encoded where it stands.
+of its words in order.  Spark splits the texts and counts the words.  The most
+used ones, as many as fit in ``table_bytes``, are encoded once; every worker
+holds their table and joins the ids back at each position.  The long tail of
+rare words stays out of the table: a task encodes each of them once per batch
+of documents, which is cheaper than moving the documents to meet them.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.plans.common import materialize
 
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 64 << 20  # of the words and the most their ids can take
 IDS = pa.list_(pa.int32())
 
 
@@ -55,28 +53,23 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda word: word != "")
 
 
-def _repeated_words(docs: DataFrame, text: str, content) -> DataFrame:
-    """``word, uses, ids`` for every word that the texts hold more than once."""
+def _most_used(docs: DataFrame, text: str, content, table_bytes: int) -> pa.Table:
+    """``word, ids`` of the most used words that fit in ``table_bytes``."""
     words = docs.select(F.explode(words_of(F.col(text))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
+    words = materialize(docs.sparkSession, words.where("uses > 1"), "words")
+    size = 5 * F.octet_length("word") + 12  # a word has at most one id of four bytes per byte
+    sums = words.groupBy(F.floor(F.log2("uses")).alias("power")).agg(F.sum(size).alias("bytes")).orderBy(F.desc("power")).collect()
+    least = 1 << 62
+    for row, total in zip(sums, np.cumsum([row.bytes for row in sums]), strict=True):  # one row per power of two
+        if total <= table_bytes:
+            least = 1 << row.power
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, _encode_words(batch["word"], content.value)], ["word", "uses", "ids"])
-
-    return materialize(docs.sparkSession, words.where("uses > 1").mapInArrow(encode, "word string, uses long, ids array<int>"), "words")
-
+            yield pa.RecordBatch.from_arrays([batch["word"], _encode_words(batch["word"], content.value)], ["word", "ids"])
 
-def _least_uses(table: DataFrame, table_bytes: int) -> int:
-    """The number of uses from which on all words together fit in ``table_bytes``."""
-    size = F.octet_length("word") + 4 * F.size("ids") + 8
-    rows = table.groupBy(F.floor(F.log2("uses")).alias("power")).agg(F.sum(size).alias("bytes")).orderBy(F.desc("power")).collect()
-    least, total = 1 << 62, 0
-    for row in rows:  # one row per power of two
-        total += row.bytes
-        if total > table_bytes:
-            return least
-        least = 1 << row.power
-    return 0
+    chosen = words.where(F.col("uses") >= least).select("word")
+    return chosen.mapInArrow(encode, "word string, ids array<int>").toArrow().combine_chunks()
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -84,8 +77,8 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
 
     Null and empty texts have no ids.  Rows stay as they are, repeated ones and
     those without an id included; an existing column ``ids`` is replaced.
-    ``tokenizer_file`` must drop white space.  At most ``table_bytes`` of words
-    and ids are held in memory per worker.
+    ``tokenizer_file`` must drop white space.  ``table_bytes`` bounds the table of
+    words in every worker; the result is the same for any bound.
     """
     content = tokenizer_text(tokenizer_file)
     pieces = [_tokenizer(content).encode(sample, add_special_tokens=False).ids for sample in (" a \n", "a", "\t b", "b", "a b")]
@@ -93,46 +86,25 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
         raise ValueError("the tokenizer keeps white space, so words can't be encoded on their own")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(content)
-    table = _repeated_words(docs, text, shared)
-    least = _least_uses(table, table_bytes)
-    known = spark.sparkContext.broadcast(table.where(F.col("uses") >= least).select("word", "ids").toArrow().combine_chunks())
+    table = spark.sparkContext.broadcast(_most_used(docs, text, shared, table_bytes))
 
     @F.arrow_udf("array<int>")
-    def look_up(words: pa.Array, more: pa.Array) -> pa.Array:
-        held = known.value
+    def look_up(words: pa.Array) -> pa.Array:
         # Each distinct word of the batch is looked up once, then its ids go to all its positions.
         coded = words.flatten().dictionary_encode()
-        distinct, extra = coded.dictionary, more.flatten()
-        tables = [(held["word"].combine_chunks(), held["ids"].combine_chunks())]
-        tables += [(extra.field("word"), extra.field("ids"))] if len(extra) else []
-        names = pa.concat_arrays([name.cast(pa.string()) for name, _ in tables])
-        ids = pa.concat_arrays([ids.cast(IDS) for _, ids in tables])
-        place = pc.index_in(distinct, value_set=names)
-        single = distinct.filter(place.is_null())
-        place = place.to_numpy(zero_copy_only=False).astype(np.float64)
-        place[np.isnan(place)] = len(ids) + np.arange(len(single))
-        by_word = pa.concat_arrays([ids, _encode_words(single, shared.value)]).take(pa.array(place.astype(np.int64)))
+        known, ids = (pa.concat_arrays([pa.array([], kind), *table.value[name].cast(kind).chunks]) for name, kind in (("word", pa.string()), ("ids", IDS)))
+        place = pc.index_in(coded.dictionary, value_set=known)
+        rare = coded.dictionary.filter(place.is_null())
+        at = place.fill_null(0).to_numpy().astype(np.int64)
+        at[place.is_null().to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(rare))
+        by_word = pa.concat_arrays([ids, _encode_words(rare, shared.value)]).take(pa.array(at))
         lengths = pc.list_value_length(by_word).to_numpy(zero_copy_only=False)
-        order = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(lengths[order], dtype=np.int64)])
+        ends = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()], dtype=np.int64)])
         starts = words.offsets.to_numpy() - words.offsets[0].as_py()
         return pa.ListArray.from_arrays(pa.array(ends[starts], pa.int32()), by_word.take(coded.indices).flatten())
 
     rows = docs.drop("ids")
-    columns = [F.col(f"`{name}`") for name in rows.columns]
-    none = F.array().cast("array<struct<word:string,ids:array<int>>>")
-    if not least:
-        return rows.select(*columns, look_up(words_of(F.col(text)), none).alias("ids"))
-    # Documents with equal texts share their rare words, so the text's hash joins them.
-    mark = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    rare = table.where(F.col("uses") < least).select("word", "ids")
-    marked = docs.select(mark.alias("_mark"), words_of(F.col(text)).alias("_words"))  # hashed once per text, not per word
-    held = marked.select("_mark", F.explode("_words").alias("word")).join(
-        F.broadcast(table.where(F.col("uses") >= least).select("word")), "word", "left_anti"
-    )
-    rare = held.distinct().join(rare, "word").groupBy("_mark").agg(F.collect_list(F.struct("word", "ids")).alias("_rare"))
-    joined = rows.withColumn("_mark", mark).join(rare, "_mark", "left")
-    return joined.select(*columns, look_up(words_of(F.col(text)), F.coalesce("_rare", none)).alias("ids"))
+    return rows.select(*[F.col(f"`{name}`") for name in rows.columns], look_up(words_of(F.col(text))).alias("ids"))
 
 
 def decode(rows: DataFrame, tokenizer_file: str | None = None, ids: str = "ids") -> DataFrame:
