@@ -98,10 +98,9 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
         at = place.fill_null(0).to_numpy().astype(np.int64)
         at[place.is_null().to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(rare))
         by_word = pa.concat_arrays([ids, _encode_words(rare, shared.value)]).take(pa.array(at))
-        lengths = pc.list_value_length(by_word).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()], dtype=np.int64)])
-        starts = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return pa.ListArray.from_arrays(pa.array(ends[starts], pa.int32()), by_word.take(coded.indices).flatten())
+        found = by_word.take(coded.indices)  # for every position of the batch
+        starts = pc.subtract(words.offsets, words.offsets[0])
+        return pa.ListArray.from_arrays(found.offsets.take(starts), found.flatten())
 
     rows = docs.drop("ids")
     return rows.select(*[F.col(f"`{name}`") for name in rows.columns], look_up(words_of(F.col(text))).alias("ids"))
@@ -118,18 +117,10 @@ def decode(rows: DataFrame, tokenizer_file: str | None = None, ids: str = "ids")
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer has a decoder of its own")
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = np.full(max(vocabulary.values()) + 1, None, dtype=object)
-    pieces[list(vocabulary.values())] = list(vocabulary)
-    table = rows.sparkSession.sparkContext.broadcast(pa.array(pieces, pa.string()))
-
-    @F.arrow_udf("string")
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table.value)))
-        found = table.value.take(pc.if_else(known, flat, None))
-        kept = np.concatenate([[0], np.cumsum(found.is_valid().to_numpy(zero_copy_only=False), dtype=np.int64)])
-        starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(kept[starts], pa.int32()), found.drop_null()), " ")
-
-    given = F.coalesce(F.col(ids), F.array().cast("array<int>"))
-    return rows.drop("decoded").select(*[F.col(f"`{name}`") for name in rows.columns if name != "decoded"], join_pieces(given).alias("decoded"))
+    pieces = [""] * (max(vocabulary.values()) + 1)
+    for piece, place in vocabulary.items():
+        pieces[place] = piece
+    table = F.split(F.lit(" ".join(pieces)), " ")  # pieces hold no spaces; Spark evaluates this once, while planning
+    found = F.filter(F.transform(ids, lambda place: F.get(table, place)), lambda piece: piece != "")
+    columns = [F.col(f"`{name}`") for name in rows.columns if name != "decoded"]
+    return rows.select(*columns, F.coalesce(F.array_join(found, " "), F.lit("")).alias("decoded"))
