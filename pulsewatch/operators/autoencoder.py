@@ -2,7 +2,9 @@
 
 Layers are ``(weights, bias)`` pairs with one weight row per output unit;
 every layer, the last included, is followed by ReLU:
-``out_j = max(0, bias_j + sum_i weights[j][i] * in_i)``.
+``out_j = max(0, bias_j + sum_i weights[j][i] * in_i)``.  With
+``activation="linear"`` the last layer has none, so that values below zero can
+be rebuilt too.
 
 Reconstruction runs in NumPy over Arrow batches, one pass for output and error.
 
@@ -21,26 +23,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.operators.registry import version_info
+from pulsewatch.operators.verdicts import verdict
+from pulsewatch.sources.tables import read_table
+
 LAYER_SCHEMA = "layer int, weights array<array<double>>, bias array<double>"
+ACTIVATIONS = ("relu", "linear")
 
 
 def _as_layers(layers) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(np.asarray(w, dtype=np.float64), np.asarray(b, dtype=np.float64)) for w, b in layers]
 
 
-def forward(x: np.ndarray, layers) -> np.ndarray:
+def forward(x: np.ndarray, layers, activation: str = "relu") -> np.ndarray:
     """The network's output for each row of ``x``.
 
     Inputs are added in a fixed order, so a row's result never depends on the batch it is in.
     """
-    for w, b in _as_layers(layers):
+    for number, (w, b) in enumerate(_as_layers(layers), 1):
         total = np.zeros((len(x), len(b)))
         for i in range(w.shape[1]):
             total += x[:, i : i + 1] * w[:, i]
-        x = np.fmax(0.0, total + b)
+        x = total + b if activation == "linear" and number == len(layers) else np.fmax(0.0, total + b)
     return x
 
 
@@ -53,7 +60,7 @@ def squared_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def reconstruct(df: DataFrame, layers, input_col: str = "sequence", output_col: str = "reconstruction",
-                error_col: str | None = "error") -> DataFrame:
+                error_col: str | None = "error", activation: str = "relu") -> DataFrame:
     """Add the reconstruction (array) and its mean squared error to each row.
 
     One Arrow-batched NumPy pass gives both.  NULL windows give NULLs.
@@ -65,7 +72,7 @@ def reconstruct(df: DataFrame, layers, input_col: str = "sequence", output_col:
         output, error = np.full(len(windows), None, dtype=object), np.full(len(windows), np.nan)
         if given.any():
             x = np.array([np.asarray(w, dtype=np.float64) for w in windows[given]])
-            y = forward(x, layers)
+            y = forward(x, layers, activation)
             for i, row in zip(np.flatnonzero(given), y, strict=True):
                 output[i] = row
             error[given] = squared_error(x, y)
@@ -92,12 +99,13 @@ def _forward(x: np.ndarray, params):
     return acts, pre
 
 
-def gradient_sums(x: np.ndarray, params) -> tuple[float, list[tuple[np.ndarray, np.ndarray]]]:
+def gradient_sums(x: np.ndarray, params, activation: str = "relu") -> tuple[float, list[tuple[np.ndarray, np.ndarray]]]:
     """Sum over rows of the squared error, and its gradient for each layer."""
     acts, pre = _forward(x, params)
-    diff = acts[-1] - x
+    linear = activation == "linear"
+    diff = (pre[-1] if linear else acts[-1]) - x
     loss = float(np.sum(diff * diff))
-    delta = 2.0 * diff * (pre[-1] > 0)
+    delta = 2.0 * diff if linear else 2.0 * diff * (pre[-1] > 0)
     grads = []
     for li in range(len(params) - 1, -1, -1):
         w, _ = params[li]
@@ -124,7 +132,7 @@ def _unflatten(vec: np.ndarray, shapes) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _epoch_job(windows: DataFrame, params, input_col: str) -> tuple[int, float, np.ndarray]:
+def _epoch_job(windows: DataFrame, params, input_col: str, activation: str) -> tuple[int, float, np.ndarray]:
     shapes = [w.shape for w, _ in params]
     flat = _flatten(params)
     size = len(flat)
@@ -136,7 +144,7 @@ def _epoch_job(windows: DataFrame, params, input_col: str) -> tuple[int, float,
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf[input_col].to_numpy()).astype(np.float64)
-            l, g = gradient_sums(x, p)
+            l, g = gradient_sums(x, p, activation)
             n += len(x)
             loss += l
             grad += _flatten(g)
@@ -158,6 +166,7 @@ def train(
     eps: float = 1e-8,
     input_col: str = "sequence",
     log_every: int = 10,
+    activation: str = "relu",
 ) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[tuple[int, float]]]:
     """Full-batch Adam on the mean squared reconstruction error.
 
@@ -174,7 +183,7 @@ def train(
     b1, b2 = betas
     history = []
     for epoch in range(1, epochs + 1):
-        n, loss_sum, grad_sum = _epoch_job(windows, _unflatten(theta, shapes), input_col)
+        n, loss_sum, grad_sum = _epoch_job(windows, _unflatten(theta, shapes), input_col, activation)
         if n == 0:
             raise ValueError("no windows to train on")
         scale = 1.0 / (n * width)
@@ -211,12 +220,70 @@ def layers_from_frame(df: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     return _as_layers([(r["weights"], r["bias"]) for r in rows])
 
 
-def save(spark: SparkSession, layers, path: str, window_size: int) -> None:
+class AutoencoderModel:
+    """A trained or stored autoencoder with its settings; windows with an error above ``threshold`` are anomalous."""
+
+    feature_names = ["sequence"]
+
+    def __init__(self, layers, threshold: float | None = None, activation: str = "relu"):
+        if activation not in ACTIVATIONS:
+            raise ValueError(f"activation must be one of {ACTIVATIONS}")
+        self.layers, self.activation = _as_layers(layers), activation
+        self.threshold = None if threshold is None or np.isnan(threshold) else float(threshold)
+
+    @property
+    def window_size(self) -> int:
+        return self.layers[0][0].shape[1]
+
+    def score_column(self, spark: SparkSession, features: list[Column] | None = None) -> Column:
+        """A column with the reconstruction error of each window; null for null windows."""
+        layers, activation = self.layers, self.activation
+
+        @F.pandas_udf("double")
+        def error(windows: pd.Series) -> pd.Series:
+            out, given = pd.Series(np.nan, windows.index), windows.notna()
+            if given.any():
+                x = np.array([np.asarray(w, dtype=np.float64) for w in windows[given]])
+                out[given] = squared_error(x, forward(x, layers, activation))
+            return out.astype("Float64")
+
+        return error(*(features or [F.col("sequence")]))
+
+    def transform(self, df: DataFrame, score_col: str = "error", prediction_col: str = "prediction") -> DataFrame:
+        """Add each window's error and ``prediction`` (-1.0 above the threshold, else 1.0)."""
+        scored = df.withColumn(score_col, self.score_column(df.sparkSession))
+        return scored.withColumn(prediction_col, verdict(F.col(score_col), self.threshold))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save(spark, self.layers, path, self.window_size, self.threshold, self.activation)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> AutoencoderModel:
+        layers, meta = load(spark, path)
+        return cls(layers, meta.get("threshold"), meta.get("activation", "relu"))
+
+
+def load_stored_autoencoder(
+    spark: SparkSession, root: str, model_name: str, version: int, registry: str | None = None
+) -> AutoencoderModel:
+    """An autoencoder version from its folder in the registry, or from the ``ae_weights`` table."""
+    info = version_info(spark, root, model_name, version, registry)
+    if info.get("model_path"):
+        return AutoencoderModel.load(spark, info["model_path"])
+    stored = read_table(spark, root, "ae_weights").where((F.col("model_name") == model_name) & (F.col("version") == version))
+    return AutoencoderModel(layers_from_frame(stored.dropDuplicates(["layer"])), info["threshold"])
+
+
+def save(
+    spark: SparkSession, layers, path: str, window_size: int, threshold: float | None = None, activation: str = "relu"
+) -> None:
     """Write ``layers/`` (Parquet) and ``model.json`` with the signature."""
     layers_frame(spark, layers).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "layers"))
     meta = {
         "kind": "autoencoder",
         "window_size": window_size,
+        "threshold": threshold,
+        "activation": activation,
         "signature": {
             "inputs": {"type": "array<double>", "length": window_size},
             "outputs": {"type": "array<double>", "length": window_size},

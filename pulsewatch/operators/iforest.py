@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions.hashing import stable_hash
+from pulsewatch.operators.verdicts import verdict
 
 EULER_GAMMA = 0.5772156649
 DEFAULT_FEATURES = ["signal_1", "signal_2", "signal_3", "epoch"]
@@ -131,13 +132,6 @@ class IsolationForestModel:
         return cls(_collect_nodes(nodes), meta["feature_names"], meta["sample_size"], meta["threshold"])
 
 
-def verdict(score: Column, threshold: float | None) -> Column:
-    """-1.0 when the score is strictly above the threshold, else 1.0; NULL score stays NULL."""
-    if threshold is None:
-        return F.lit(None).cast("double")
-    return F.when(score.isNull(), F.lit(None).cast("double")).when(score > F.lit(float(threshold)), -1.0).otherwise(1.0)
-
-
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 

@@ -16,10 +16,11 @@ from pulsewatch.operators.iforest import (
     load_stored_forest,
 )
 from pulsewatch.operators.quantiles import approx_quantile, exact_quantile
-from pulsewatch.operators.registry import current_stages, next_version, promote, register, stage_holder
+from pulsewatch.operators.registry import current_stages, promote, stage_holder
 from pulsewatch.operators.rescue import parse_json_lines, recover_numbers
 from pulsewatch.operators.sampling import train_test_split
 from pulsewatch.operators.signature import conform
+from pulsewatch.operators.stored_models import load_model, store_model
 from pulsewatch.plans.common import materialize
 from pulsewatch.plans.readings import feature_projection, labelled_readings, landing_lines, raw_readings
 from pulsewatch.session import new_work_dir
@@ -40,7 +41,7 @@ def production_forest(
     spark: SparkSession, root: str, name: str = FOREST_NAME, registry: str | None = None
 ) -> IsolationForestModel:
     """The forest version currently in production, resolved once."""
-    return load_stored_forest(spark, root, name, stage_holder(spark, root, name, registry=registry), registry)
+    return load_model(spark, root, name, registry=registry)
 
 
 def _with_epoch(df: DataFrame) -> DataFrame:
@@ -285,18 +286,8 @@ def store_forest(
     spark: SparkSession, root: str, registry: str, model: IsolationForestModel, name: str, evaluation: DataFrame
 ) -> tuple[int, str]:
     """Save a forest with its signature and ``evaluation`` as the next version of ``name``; returns version and folder."""
-    version = next_version(spark, root, name, registry)
-    path = os.path.join(registry, name, str(version))
-    model.save(spark, path)
+    version, path = store_model(spark, root, registry, name, model)
     evaluation.write.mode("overwrite").parquet(os.path.join(path, "evaluation"))
-    settings = {
-        "kind": "iforest",
-        "feature_names": model.feature_names,
-        "num_trees": model.num_trees,
-        "sample_size": model.sample_size,
-        "threshold": model.threshold,
-    }
-    register(spark, root, registry, name, version, path, settings)
     return version, path
 
 
@@ -315,10 +306,9 @@ def retrain_promote_score_job(
     version, _ = store_forest(spark, root, registry, model, FOREST_NAME, _evaluate(model, {"train": train, "test": test}))
     promote(spark, root, registry, FOREST_NAME, version)
 
-    holder = stage_holder(spark, root, FOREST_NAME, registry=registry)
-    model = load_stored_forest(spark, root, FOREST_NAME, holder, registry)
+    model = load_model(spark, root, FOREST_NAME, registry=registry)
     return model.transform(split).select(
-        "row_id", "split", F.lit(holder).cast("bigint").alias("version"), F.lit(model.threshold).alias("threshold"), "score", "prediction"
+        "row_id", "split", F.lit(model.version).cast("bigint").alias("version"), F.lit(model.threshold).alias("threshold"), "score", "prediction"
     )
 
 

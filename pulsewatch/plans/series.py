@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pulsewatch.operators import autoencoder as ae
 from pulsewatch.operators import sequences
-from pulsewatch.operators.registry import stage_holder
+from pulsewatch.operators.registry import promote, stage_holder
+from pulsewatch.operators.stored_models import load_model, store_model
 from pulsewatch.plans.common import materialize
 from pulsewatch.session import new_work_dir
 from pulsewatch.sources.tables import read_table
@@ -133,13 +134,43 @@ def autoencoder_run_record(spark: SparkSession, root: str, registry: str | None
         layers = stored_layers(spark, root, 1)
         if not windows.isEmpty():
             layers, _ = ae.train(windows, layers, epochs=EPOCHS, lr=LEARNING_RATE)
-        path = os.path.join(registry or new_work_dir(spark, "ae-registry"), AE_NAME, "trained")
-        ae.save(spark, layers, path, WINDOW)
+        _, path = _store(spark, root, registry, windows, layers)
         return _record_run(spark, path, ae.reconstruct(windows, layers))
     finally:
         windows.unpersist()
 
 
+def _store(spark: SparkSession, root: str, registry: str | None, windows: DataFrame, layers) -> tuple[int, str]:
+    """Store trained layers as the next version, with mean + 2 deviations of their errors as its threshold."""
+    threshold = ae.reconstruct(windows, layers).agg(F.avg("error") + 2 * F.stddev_samp("error")).first()[0]
+    return store_model(spark, root, registry or new_work_dir(spark, "registry"), AE_NAME, ae.AutoencoderModel(layers, threshold))
+
+
+def autoencoder_promote_score_job(spark: SparkSession, root: str, registry: str | None = None) -> DataFrame:
+    """Retrain the series autoencoder, make it the production version, and score all windows with it.
+
+    Training is that of :func:`autoencoder_fit`.  The scoring model is found by
+    name and stage alone, through the same call that finds forests.  A
+    version trained on a single window has no threshold and flags nothing.
+    """
+    registry = registry or new_work_dir(spark, "registry")
+    windows = _training_windows(spark, root)
+    try:
+        layers = stored_layers(spark, root, 1)
+        if not windows.isEmpty():
+            layers, _ = ae.train(windows, layers, epochs=EPOCHS, lr=LEARNING_RATE)
+        version, _ = _store(spark, root, registry, windows, layers)
+    finally:
+        windows.unpersist()
+    promote(spark, root, registry, AE_NAME, version)
+
+    model = load_model(spark, root, AE_NAME, registry=registry)
+    return model.transform(windows).select(
+        "series_id", "pos", F.lit(model.version).cast("bigint").alias("version"), F.lit(model.threshold).cast("double").alias("threshold"),
+        "error", F.coalesce("prediction", F.lit(1.0)).alias("prediction"),
+    )
+
+
 def _record_run(spark: SparkSession, path: str, scored: DataFrame) -> DataFrame:
     """Write training parameters and error statistics to a model's folder and read them back."""
     deviation = F.stddev_samp("error")
@@ -181,9 +212,7 @@ def autoencoder_series_job(spark: SparkSession, root: str, registry: str | None
     """
     windows = _training_windows(spark, root, spiked_points(spark, root))
     layers, history = ae.train(windows, ae.init_layers([WINDOW, 5, 2, 5, WINDOW], seed=seed), epochs=EPOCHS, lr=LEARNING_RATE)
-    registry = registry or new_work_dir(spark, "ae-registry")
-    path = os.path.join(registry, AE_NAME, "trained")
-    ae.save(spark, layers, path, WINDOW)
+    _, path = _store(spark, root, registry, windows, layers)
     windows.unpersist()
     scored = ae.reconstruct(windows, layers)
     _record_run(spark, path, scored)

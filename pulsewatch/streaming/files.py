@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from pulsewatch.functions.times import epoch_seconds, parse_reading_time
-from pulsewatch.operators.iforest import verdict
 from pulsewatch.operators.rescue import json_object, parse_json_lines
+from pulsewatch.operators.verdicts import verdict
 from pulsewatch.sources.landed import READING_FIELDS
 
 RESCUE = "_rescued_data"

@@ -110,7 +110,9 @@ def test_schema_comes_from_the_first_file_and_keeps_case(spark, tmp_dir):
 
 def test_run_record_matches_the_stored_model(spark, sf0001, tmp_dir):
     record = series.autoencoder_run_record(spark, sf0001, tmp_dir).first()
-    layers, _ = series.ae.load(spark, os.path.join(tmp_dir, series.AE_NAME, "trained"))
+    version = next_version(spark, sf0001, series.AE_NAME)
+    layers, meta = series.ae.load(spark, os.path.join(tmp_dir, series.AE_NAME, str(version)))
+    assert meta["threshold"] == pytest.approx(record.threshold)
     errors = series.ae.reconstruct(series.sliding_sequences(spark, sf0001), layers).toPandas().error
     assert (record.epochs, record.learning_rate, record.optimizer, record.windows) == (100, 0.001, "Adam", len(errors))
     assert record.losses_mean == pytest.approx(errors.mean()) and record.losses_std == pytest.approx(errors.std())
