@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,8 @@ from pulsewatch.operators.rescue import parse_json_lines
 from pulsewatch.operators.sampling import floor_share
 from pulsewatch.plans.common import materialize
 from pulsewatch.plans.forest import production_forest
-from pulsewatch.sources.landed import read_landed_lines, read_readings
-from pulsewatch.sources.writers import new_run_folder, write_json_by_batch, write_json_files
+from pulsewatch.sources.landed import READING_FIELDS, read_landed_lines, read_readings
+from pulsewatch.sources.writers import new_run_folder, write_json_by_batch, write_json_files, write_line_files
 from pulsewatch.streaming import files, monitors, sinks
 
 # Raw readings as they land: field name and type.
@@ -43,16 +43,55 @@ def json_scan(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_readings(spark, landing_dir)
 
 
+def _path_key(path: str) -> Column:
+    """A file's path with one slash after the scheme; Spark writes one or three."""
+    return F.regexp_replace(path, "^([A-Za-z0-9]+):/+", "$1:/")
+
+
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """``path, file_name, file_bytes`` of every file in the folder."""
+    files = spark.read.format("binaryFile").load(landing_dir)
+    found = files.select(_path_key("_metadata.file_path").alias("path"), F.col("length").alias("file_bytes"))
+    # Scans leave out files without a single byte, but the reader lists them.
+    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string").select(_path_key("path").alias("path"))
+    return listed.join(found, "path", "left").select(
+        "path", F.substring_index("path", "/", -1).alias("file_name"), F.coalesce("file_bytes", F.lit(0)).cast("bigint").alias("file_bytes")
+    )
+
+
 def file_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per landed file: lines, non-empty records and the longest line in UTF-8 bytes."""
-    lines = read_landed_lines(spark, landing_dir)
-    return lines.groupBy("file_name").agg(
+    """Every landed file, empty ones included: lines, non-empty records, longest line and text in UTF-8 bytes, size in storage."""
+    listed = landed_files(spark, landing_dir)
+    lines = spark.read.text(landing_dir).select(_path_key("_metadata.file_path").alias("path"), F.octet_length("value").alias("bytes"))
+    counted = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.length("line") > 0, 1)).alias("records"),
-        F.max(F.octet_length("line")).cast("bigint").alias("max_line_bytes"),
+        F.count(F.when(F.col("bytes") > 0, 1)).alias("records"),
+        F.max("bytes").alias("max_line_bytes"),
+        F.sum("bytes").alias("text_bytes"),
+    )
+    sums = ["lines", "records", "max_line_bytes", "text_bytes"]
+    return listed.join(counted, "path", "left").select(
+        "file_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in sums], "file_bytes"
     )
 
 
+def reject_files_job(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Write landed lines that can't be scored, unchanged, to one reject file per landed file, and list all reject files.
+
+    A line is rejected if it isn't empty and its time or a signal can't be
+    read.  Files without such lines get an empty reject file.  A second run
+    writes the same names again.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())  # keeps a file's line order
+    lines = spark.read.text(landing_dir).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"), place.alias("place"))
+    parsed = parse_json_lines(lines.where(F.length("line") > 0), READING_FIELDS, rescue_col=None)
+    features = [parse_reading_time("timestamp"), F.col("signal_1"), F.col("signal_2"), F.col("signal_3").try_cast("int")]
+    rejected = parsed.where(F.array_contains(F.array(*[f.isNull() for f in features]), True))
+    landed = landed_files(spark, landing_dir).select("file_name")
+    write_line_files(rejected.select("file_name", "line", "place"), out_dir, ["place"], landed).collect()
+    return file_inventory(spark, out_dir).select("file_name", "lines", "text_bytes", "file_bytes")
+
+
 def prepare_labelled_readings(
     spark: SparkSession, landing_dir: str, out_dir: str, rate: float = 0.005, seed: int = 42
 ) -> DataFrame:
@@ -202,12 +241,8 @@ def running_prediction_counts(spark: SparkSession, scored_path: str, out: str, c
 
 def _published(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
     """The last complete result a monitor published, or its value on no input."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return empty
+    found = sinks.read_published(spark, path)
+    return empty if found is None else found
 
 
 def view_of_stream(spark: SparkSession, scored_path: str, out: str, checkpoint: str, view: str = "predicted_anomalies") -> DataFrame:

@@ -3,62 +3,102 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_json_by_batch(df: DataFrame, path: str, by: str) -> None:
-    """Gzip JSON lines, one folder per value of ``by``, replacing earlier output."""
-    df.repartition(by).write.mode("overwrite").partitionBy(by).option("compression", "gzip").json(path)
+def write_json_by_batch(df: DataFrame, path: str, by: str, files: int = 8) -> None:
+    """Gzip JSON lines, one folder per value of ``by`` with up to ``files`` files, replacing earlier output.
+
+    A batch's rows are spread by hash, so that several tasks write a large batch.
+    """
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(files))
+    df.repartition(F.col(by), spread).write.mode("overwrite").partitionBy(by).option("compression", "gzip").json(path)
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+def filesystem_of(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's filesystem for a path or URI, and the path within it."""
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
 def new_run_folder(path: str) -> str:
     """Make a new folder for one run's files under ``path``, so that files of earlier runs stay apart."""
     folder = f"{path.rstrip('/')}/run-{uuid.uuid4().hex}"
-    filesystem, base = _filesystem(folder)
+    filesystem, base = filesystem_of(folder)
     filesystem.create_dir(base, recursive=True)
     return folder
 
 
-def write_json_files(df: DataFrame, path: str, file_col: str, order: list[str] | None = None) -> DataFrame:
-    """Write each ``file_col`` group as one gzip JSON-lines file named by its value.
-
-    Lines are rendered in Spark (``to_json``); executors then write each
-    group's lines to ``<path>/<name>`` through PyArrow's filesystem layer,
-    which reaches local, HDFS and object stores alike.  One output file per
-    group is the point, so a group is written by one task.  A file gets its name
-    once it is complete, so a lost task leaves no broken file.  Returns one row
-    per file with its line count (an action runs when it is collected).
+class _LineFile:
+    """One output file while it is written; it gets its name once it is complete."""
+
+    def __init__(self, folder: str, name: str):
+        self.name, self.lines = name, 0
+        self.filesystem, base = filesystem_of(folder)
+        self.filesystem.create_dir(base, recursive=True)
+        self.unfinished, self.path = f"{base}/.{name}.{uuid.uuid4().hex}", f"{base}/{name}"
+        self.stream = self.filesystem.open_output_stream(self.unfinished, compression="gzip" if name.endswith(".gz") else None)
+
+    def write(self, lines: list[str]) -> None:
+        self.stream.write("".join(f"{line}\n" for line in lines).encode("utf-8", "surrogatepass"))
+        self.lines += len(lines)
+
+    def finish(self) -> tuple[str, int]:
+        self.stream.close()
+        self.filesystem.move(self.unfinished, self.path)
+        return self.name, self.lines
+
+    def give_up(self) -> None:
+        self.stream.close()
+        self.filesystem.delete_file(self.unfinished)
+
+
+def write_line_files(lines: DataFrame, path: str, order: list[str | Column], names: DataFrame | None = None) -> DataFrame:
+    """Write rows ``file_name, line`` as one text file per name, lines in ``order``, gzip-compressed if the name ends in ``.gz``.
+
+    Spark sorts the lines, and a task streams them into the file, so a file may
+    be larger than a worker's memory.  Executors write through PyArrow's
+    filesystem layer, which reaches local, HDFS and object stores alike.  A file
+    gets its name once it is complete, so a lost task leaves no broken file.
+    ``names`` (column ``file_name``) lists files to write even without lines.
+    Returns ``file_name, lines`` per file; the files are written when it is collected.
     """
+    keys = [F.col(o) if isinstance(o, str) else o for o in order]
+    rows = lines.select("file_name", "line", *[key.alias(f"_o{i}") for i, key in enumerate(keys)])
+    if names is not None:
+        rows = rows.unionByName(names.select("file_name", F.lit(None).cast("string").alias("line")).distinct(), allowMissingColumns=True)
+    by_name = rows.repartition("file_name").sortWithinPartitions("file_name", *[F.asc_nulls_last(f"_o{i}") for i in range(len(keys))], "line")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, file = [], None
+        try:
+            for batch in batches:
+                runs = pc.run_end_encode(batch["file_name"])
+                start = 0
+                for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                    if file is None or file.name != name:
+                        done += [file.finish()] if file else []
+                        file = _LineFile(path.rstrip("/"), name)
+                    file.write(batch["line"][start:end].drop_null().to_pylist())
+                    start = end
+            done += [file.finish()] if file else []
+        except BaseException:
+            if file:
+                file.give_up()
+            raise
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*done, strict=True)], ["file_name", "lines"])
+
+    return by_name.select("file_name", "line").mapInArrow(write, "file_name string, lines bigint")
+
+
+def write_json_files(df: DataFrame, path: str, file_col: str, order: list[str] | None = None) -> DataFrame:
+    """Write each ``file_col`` group as one JSON-lines file named by its value; see :func:`write_line_files`."""
     payload = [c for c in df.columns if c != file_col]
-    order = order or payload
-    lines = df.select(
-        F.col(file_col).alias("__file"),
-        F.to_json(F.struct(*payload)).alias("__line"),
-        *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
-    )
-    keys = [f"__o{i}" for i in range(len(order))]
-    root = path.rstrip("/")
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        import gzip
-
-        pdf = pdf.sort_values(keys, kind="mergesort")
-        name = str(pdf["__file"].iloc[0])
-        filesystem, base = _filesystem(root)
-        filesystem.create_dir(base, recursive=True)
-        body = "".join(line + "\n" for line in pdf["__line"]).encode("utf-8")
-        unfinished = f"{base}/.{name}.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(unfinished, compression=None) as out:
-            out.write(gzip.compress(body) if name.endswith(".gz") else body)
-        filesystem.move(unfinished, f"{base}/{name}")
-        return pd.DataFrame({"file_name": [name], "lines": [len(pdf)]})
-
-    return lines.groupBy("__file").applyInPandas(write, "file_name string, lines bigint")
+    lines = df.select(F.col(file_col).alias("file_name"), F.to_json(F.struct(*payload)).alias("line"), *[F.col(c).alias(f"_k{i}") for i, c in enumerate(order or payload)])
+    return write_line_files(lines, path, [f"_k{i}" for i in range(len(order or payload))])

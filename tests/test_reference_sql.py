@@ -68,5 +68,5 @@ def test_file_inventory_matches_sql(spark, data_dir, tmp_dir):
     for name, group in groupby(rows, key=lambda r: r.file_name):
         with open(os.path.join(tmp_dir, name), "wb") as out:
             out.write(gzip.compress("".join(r.line + "\n" for r in group).encode()))
-    got = sorted(tuple(r) for r in landing.file_inventory(spark, tmp_dir).collect())
+    got = sorted(tuple(r) for r in landing.file_inventory(spark, tmp_dir).select("file_name", "lines", "records", "max_line_bytes").collect())
     assert got == sorted(_duck(root, landing.LANDED_FILE_INVENTORY_SQL))
