@@ -5,8 +5,8 @@ and need not be contiguous.  Window k of a series holds its points k..k+size-1
 in ``pos`` order.
 
 Sliding windows never put a whole series in one task.  Points are first
-numbered within position blocks and the block counts turned into offsets,
-which gives every point its row number in the series; rows are then cut into
+sorted into ranges and the ranges' counts turned into offsets, which gives
+every point its row number in the series; rows are then cut into
 chunks of ``chunk`` row numbers, and the first ``size - 1`` rows of each chunk
 are copied to the chunk before it, so every window lies inside one chunk.
 Each task therefore sees at most ``chunk + size - 1`` rows, however long the
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsewatch.plans.common import materialize
+
 BLOCK = 1 << 16
 
 
@@ -36,21 +38,26 @@ def add_offsets(points: DataFrame, offsets: DataFrame) -> DataFrame:
     return joined.withColumn("value", F.col("value") + F.coalesce(F.col("__delta"), F.lit(0.0))).drop("__delta")
 
 
-def row_numbers(points: DataFrame, by: str = "series_id", order: str = "pos", block: int = BLOCK) -> DataFrame:
-    """Add ``__idx`` (0-based row number in ``order`` within ``by``) and ``__n`` (series length)."""
-    blk = _floor_div(F.col(order), block)
-    pts = points.withColumn("__blk", blk)
-    pts = pts.withColumn("__r", F.row_number().over(Window.partitionBy(by, "__blk").orderBy(order)) - 1)
-    counts = pts.groupBy(by, "__blk").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(by).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+def row_numbers(points: DataFrame, by: str = "series_id", order: str = "pos") -> DataFrame:
+    """Add ``__idx`` (0-based row number in ``order`` within ``by``) and ``__n`` (series length).
+
+    The rows are sorted into ranges of about equal size and stored, so a long
+    series spreads over many tasks whatever its positions are.  Only the number
+    of rows that each range holds of each series is added up.
+    """
+    ranged = points.repartitionByRange(by, order).sortWithinPartitions(by, order)
+    stored = materialize(points.sparkSession, ranged.withColumn("__row", F.monotonically_increasing_id()), "ordered-points")
+    in_range = F.shiftright("__row", 33)  # the upper bits of these ids are the range's number
+    counts = stored.groupBy(by, in_range.alias("__range")).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    before = Window.partitionBy(by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        by,
-        "__blk",
-        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"),
-        F.sum("__cnt").over(Window.partitionBy(by)).alias("__n"),
+        F.col(by).alias("__by"),
+        "__range",
+        (F.coalesce(F.sum("__rows").over(before), F.lit(0)) - F.col("__first")).alias("__shift"),
+        F.sum("__rows").over(Window.partitionBy(by)).alias("__n"),
     )
-    out = pts.join(offsets, on=[by, "__blk"], how="inner")
-    return out.withColumn("__idx", F.col("__off") + F.col("__r")).drop("__blk", "__r", "__off")
+    joined = stored.join(offsets, F.col(by).eqNullSafe(F.col("__by")) & (in_range == F.col("__range")))
+    return joined.withColumn("__idx", F.col("__row") + F.col("__shift")).select(*points.columns, "__n", "__idx")
 
 
 def sliding_windows(

@@ -1,3 +1,7 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from pulsewatch.operators import sequences
 
 
@@ -52,3 +56,30 @@ def test_flags_are_strictly_above(spark):
                                  "series_id bigint, pos bigint, error double")
     flagged = sequences.flag_above(errs).collect()
     assert [(r.series_id, r.pos) for r in flagged] == [(1, 20)]
+
+
+@pytest.fixture()
+def no_merging(spark):
+    """Keep Spark from merging small partitions and files, as it does by size."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "16k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_wide_positions_spread_over_tasks(spark, no_merging):
+    chance = np.random.default_rng(6)
+    steps = np.cumsum(chance.choice([1, 10**6, 10**12], 20_000)) - 10**15
+    rows = [(1, int(p), float(i)) for i, p in enumerate(steps)] + [(None, int(p), 0.5) for p in range(5)] + [(2, 7, 1.0)]
+    points = spark.createDataFrame(rows, "series_id long, pos long, value double").repartition(5)
+    numbered = sequences.row_numbers(points)
+    got = {(r.series_id, r.pos): (r["__idx"], r["__n"]) for r in numbered.collect()}
+    assert got == {(s, p): (i, n) for s, n in ((1, 20_000), (None, 5), (2, 1)) for i, p in enumerate(q for t, q, _ in rows if t == s)}
+    largest = max(r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect())
+    assert largest < 10_000
+    windows = sequences.sliding_windows(points, size=10, chunk=1000)
+    firsts = [r.sequence[0] for r in windows.where("series_id = 1").orderBy("pos").collect()]
+    assert firsts == [float(i) for i in range(20_000 - 10)]
