@@ -7,6 +7,7 @@ checkpoint and schema folders the jobs own.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch.functions.times import parse_reading_time
 from pulsewatch.operators.prepare import inject_anomalies
+from pulsewatch.operators.registry import stage_holder
 from pulsewatch.operators.rescue import parse_json_lines
 from pulsewatch.operators.sampling import floor_share
+from pulsewatch.operators.stored_models import load_model
 from pulsewatch.plans.common import materialize
-from pulsewatch.plans.forest import production_forest
+from pulsewatch.plans.forest import FOREST_NAME, production_forest
 from pulsewatch.sources.landed import READING_FIELDS, read_landed_lines, read_readings
-from pulsewatch.sources.writers import new_run_folder, write_json_by_batch, write_json_files, write_line_files
+from pulsewatch.sources.writers import filesystem_of, new_run_folder, write_json_by_batch, write_json_files, write_line_files
 from pulsewatch.streaming import files, monitors, sinks
 
 # Raw readings as they land: field name and type.
@@ -197,6 +200,53 @@ def start_scoring(
     return sinks.start_to_parquet(stream, out, os.path.join(state_dir, "checkpoint"), interval)
 
 
+def _version_for(state_dir: str, batch_id: int, current: Callable[[], int]) -> int:
+    """The model version of a micro-batch: the current one, noted so that a repeated batch keeps it."""
+    filesystem, base = filesystem_of(f"{state_dir}/versions")
+    note = f"{base}/{batch_id}"
+    if filesystem.get_file_info(note).size:
+        with filesystem.open_input_stream(note) as stream:
+            return int(stream.read())
+    version = current()
+    filesystem.create_dir(base, recursive=True)
+    with filesystem.open_output_stream(note) as stream:
+        stream.write(str(version).encode())
+    return version
+
+
+def start_current_model_scoring(
+    spark: SparkSession,
+    root: str,
+    landing_dir: str,
+    out: str,
+    state_dir: str,
+    registry: str,
+    interval: str = "5 seconds",
+    max_files: int = 100,
+) -> StreamingQuery:
+    """Keep scoring files as they land, always with the forest that holds production at that time.
+
+    The production version is looked up for every micro-batch, so a promotion
+    takes effect without a restart.  Each row names its ``version``.  Read the
+    table with :func:`pulsewatch.streaming.sinks.read_appended`.
+    """
+    readings = files.scoring_input(files.read_reading_stream(spark, landing_dir, max_files, rescue=True))
+    models = {}
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        def scored() -> DataFrame:
+            version = _version_for(state_dir, batch_id, lambda: stage_holder(spark, root, FOREST_NAME, registry=registry))
+            if version not in models:
+                models.clear()
+                models[version] = load_model(spark, root, FOREST_NAME, registry=registry, version=version)
+            return files.score_readings(batch, models[version]).withColumn("version", F.lit(version).cast("bigint"))
+
+        sinks.append_once(out, batch_id, scored)
+
+    writer = readings.writeStream.foreachBatch(score).option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+    return writer.trigger(processingTime=interval).start()
+
+
 def scored_file_report(spark: SparkSession, scored_path: str) -> DataFrame:
     """Per landed file: scored records, and how many were flagged, left without a verdict, or rescued."""
     number = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
