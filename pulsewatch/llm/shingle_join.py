@@ -134,8 +134,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series([reaches(x, y) for x, y in zip(left, right, strict=True)], dtype=bool)
 
+    # The pairs go to the sets; only the sets of pairs are moved, to their second documents.
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("hashes").alias(f"{name}_set"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_set", "b_set")).select("a", "b")
+    second = side("b").join(broadcast_if_small(pairs.select("b").distinct()), "b")
+    return side("a").join(broadcast_if_small(pairs), "a").join(second, "b").where(similar("a_set", "b_set")).select("a", "b")
 
 
 def linking_pairs(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -171,7 +173,7 @@ def _meeting_often(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shared", shared).where(F.col("shared") >= F.col("bound") % 2**22).drop("shared")
 
 
-def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 512, shingles: int = 1_000_000) -> DataFrame:
+def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 4096, shingles: int = 1_500_000) -> DataFrame:
     """Links within families (``id, component``), from every pair of their blocks.
 
     A block holds about ``block`` documents and ``shingles`` shingles at most,
@@ -192,7 +194,8 @@ def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int =
         found = linking_pairs(batch["doc"].to_numpy(), [np.frombuffer(x, np.uint64) for x in batch["hashes"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return spread.join(sets.drop("n"), "doc").groupBy("component", "i", "j").applyInPandas(multiply, "a long, b long")
+    spread = materialize(families.sparkSession, spread, "family-blocks")
+    return sets.drop("n").join(broadcast_if_small(spread), "doc").groupBy("component", "i", "j").applyInPandas(multiply, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -259,11 +262,12 @@ def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
         .select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
     )
-    joined = materialize(spark, _verified(pairs, sets, percent), "links")
+    joined = materialize(spark, _verified(materialize(spark, pairs, "pivot-pairs"), sets, percent), "links")
     found = connected_components(joined)
     classes = wanted.join(found, wanted["doc"] == found["id"], "left").select("doc", F.coalesce("component", "doc").alias("class"))
 
     # Ranges that several classes share, of documents that have enough of them.
+    classes = broadcast_if_small(materialize(spark, classes, "classes"))
     placed = materialize(spark, ranges.join(classes, "doc"), "classed-ranges")
     several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     opened = placed.join(several.where("low != high").select("key"), "key").select("key", "doc", "bound")
