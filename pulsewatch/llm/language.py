@@ -8,7 +8,6 @@ do not change the answer; a close second codeword marks a text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 1 << 20
 #: Bytes as features see them: letters stay, ASCII digits, signs and spaces become one space.
 FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
@@ -56,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str | None, sharpness: float = 8.0) -> tuple[str, float, float]:
         """Language, score (0 to 1) and lead over the next language."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
         if len(self.languages) == 1:
             return self.languages[0], 1.0, 1.0
