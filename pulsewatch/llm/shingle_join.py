@@ -36,6 +36,8 @@ SIZES = [4, *(2**i for i in range(8, 41))]
 #: ``bound`` is ``class * 2**22 + least number of agreements`` for ranges and ``-1 - size`` for whole sets.
 ROWS = "key long, doc long, bound int"
 NAMES = ["key", "doc", "bound"]
+#: Range keys keep 48 bits, the last one clear: they only propose pairs, and short keys take less space in shuffles.
+RANGE_BITS = np.uint64(2**48 - 2)
 
 
 def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -64,7 +66,7 @@ def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, i
         # A set sends n // share ranges more than can differ, so a pair meets as often as its smaller set allows.
         smallest = -(-n * percent // 100)
         least = max(1, min(smallest // share, filled - differing))
-        yield mix(content[: differing + max(1, n // share)]) & ~np.uint64(1), size_class * 2**22 + min(least, 2**22 - 1)
+        yield mix(content[: differing + max(1, n // share)]) & RANGE_BITS, size_class * 2**22 + min(least, 2**22 - 1)
 
 
 def _batch(*columns: np.ndarray) -> pa.RecordBatch:
@@ -238,7 +240,7 @@ def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
 
     # One row per range and distinct set, of documents with enough shared ranges to have a partner.
     distinct = shared.where("bound >= 0").join(broadcast_if_small(copies.select("doc")), "doc", "left_anti")
-    ranges = materialize(spark, _meeting_often(distinct.select("key", "doc", "bound")), "candidate-ranges")
+    ranges = materialize(spark, _meeting_often(distinct.repartition("doc")), "candidate-ranges")
     wanted = materialize(spark, ranges.select("doc").distinct(), "candidates")
 
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,10 +256,11 @@ def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
 
     links = materialize(spark, copies.select(F.col("doc").alias("a"), F.col("of").alias("b")), "links")
     pairs = (
-        ranges.join(ranges.groupBy("key").agg(F.min("doc").alias("pivot")), "key")
+        ranges.withColumnRenamed("first", "pivot")
         .where("doc != pivot")
         .groupBy("doc", "pivot")
         .count()
+        .join(broadcast_if_small(wanted.withColumnRenamed("doc", "pivot")), "pivot", "left_semi")
         .groupBy("doc")
         .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
         .select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
@@ -268,9 +271,10 @@ def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
 
     # Ranges that several classes share, of documents that have enough of them.
     classes = broadcast_if_small(materialize(spark, classes, "classes"))
-    placed = materialize(spark, ranges.join(classes, "doc"), "classed-ranges")
-    several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    opened = placed.join(several.where("low != high").select("key"), "key").select("key", "doc", "bound")
+    of_key = Window.partitionBy("key")
+    placed = ranges.select("key", "doc", "bound").join(classes, "doc")
+    several = placed.withColumn("low", F.min("class").over(of_key)).withColumn("high", F.max("class").over(of_key))
+    opened = several.where("low != high").select("key", "doc", "bound")
     near = materialize(spark, _meeting_often(opened).select("key", "doc"), "open-ranges")
     near = near.join(near.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc != pivot")
     families = connected_components(near.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
