@@ -16,6 +16,7 @@ from pulsewatch.operators.iforest import (
     load_stored_forest,
 )
 from pulsewatch.operators.quantiles import approx_quantile, exact_quantile
+from pulsewatch.operators.reasons import flag_reasons
 from pulsewatch.operators.registry import current_stages, promote, stage_holder
 from pulsewatch.operators.rescue import parse_json_lines, recover_numbers
 from pulsewatch.operators.sampling import train_test_split
@@ -158,6 +159,20 @@ def filter_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return out.select("row_id", "device_id", "timestamp", "score", "anomaly")
 
 
+def flag_reason_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every flagged labelled reading, the feature that made it stand out most, so that an alert says where to look.
+
+    A feature's usual value is its median over all scored readings.
+    """
+    model = production_forest(spark, root)
+    scored = model.transform(_with_epoch(labelled_readings(spark, root))).where("score IS NOT NULL")
+    features = [F.col(name).cast("double").alias(name) for name in model.feature_names]
+    scored = materialize(spark, scored.select("row_id", "device_id", "score", "prediction", *features), "scored")
+    usual = {name: exact_quantile(scored, name, 0.5) for name in model.feature_names}
+    reasons = flag_reasons(scored.where("prediction = -1"), model, usual)
+    return reasons.select("row_id", "device_id", "score", "reason", "score_without", "explained")
+
+
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Production verdicts against injected labels: per-class and averaged metrics."""
     return reports.classification_report(score_production(spark, root), label="anomaly", prediction="prediction")
@@ -202,16 +217,14 @@ def device_anomaly_series(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_score_udf(spark: SparkSession, root: str) -> DataFrame:
     """Raw landed readings scored directly, raw measures mapped onto the model's signals."""
-    model = production_forest(spark, root)
-    raw = raw_readings(spark, root).select(
-        "reading_id",
-        "source_file",
-        F.col("calories_burnt").alias("signal_1"),
-        F.col("miles_walked").alias("signal_2"),
-        F.col("num_steps").cast("double").alias("signal_3"),
-        "timestamp",
-    )
-    return model.transform(_with_epoch(raw)).select("reading_id", "source_file", "score", "prediction")
+    scored = score_raw_readings(raw_readings(spark, root), production_forest(spark, root))
+    return scored.select("reading_id", "source_file", "score", "prediction")
+
+
+def score_raw_readings(raw: DataFrame, model: IsolationForestModel) -> DataFrame:
+    """``raw`` readings with the measures under the model's signal names, ``score`` and ``prediction``."""
+    signals = raw.withColumnsRenamed({"calories_burnt": "signal_1", "miles_walked": "signal_2", "num_steps": "signal_3"})
+    return model.transform(_with_epoch(signals.withColumn("signal_3", F.col("signal_3").cast("double"))))
 
 
 def model_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -20,10 +20,10 @@ from pulsewatch.operators.rescue import parse_json_lines
 from pulsewatch.operators.sampling import floor_share
 from pulsewatch.operators.stored_models import load_model
 from pulsewatch.plans.common import materialize
-from pulsewatch.plans.forest import FOREST_NAME, production_forest
+from pulsewatch.plans.forest import FOREST_NAME, production_forest, score_raw_readings
 from pulsewatch.sources.landed import READING_FIELDS, read_landed_lines, read_readings
 from pulsewatch.sources.writers import filesystem_of, new_run_folder, write_json_by_batch, write_json_files, write_line_files
-from pulsewatch.streaming import files, monitors, sinks
+from pulsewatch.streaming import alerts, current, files, monitors, sinks
 
 # Raw readings as they land: field name and type.
 RAW_FIELDS = [
@@ -258,6 +258,40 @@ def scored_file_report(spark: SparkSession, scored_path: str) -> DataFrame:
     )
 
 
+def stream_alerts(
+    spark: SparkSession, root: str, landing_dir: str, out: str, state_dir: str, more_than: int = 2, max_files: int = 1
+) -> DataFrame:
+    """Score what has landed since the last run and append each new device-hour alert once to the table at ``out``.
+
+    Alerts count arrivals, so files must land in name order.  Running again on
+    the same folders goes on after the last committed micro-batch.  The
+    table can be read while the stream runs.
+    """
+    raised = alerts.device_hour_alerts(scored_stream(spark, root, landing_dir, state_dir, max_files), more_than)
+    sinks.run_to_parquet(raised, out, os.path.join(state_dir, "checkpoint"))
+    return spark.read.schema(alerts.ALERTS).parquet(out)
+
+
+def stream_current_verdicts(
+    spark: SparkSession, root: str, landing_dir: str, out: str, state_dir: str, max_files: int = 1
+) -> DataFrame:
+    """Score raw readings that have landed since the last run, and return the current verdict of every reading.
+
+    A reading sent again in a later file gets that file's verdict.  The
+    result does not depend on the order of files or on stops between them.
+    """
+    model = production_forest(spark, root)
+    readings = files.read_reading_stream(spark, landing_dir, max_files, RAW_FIELDS).where("reading_id IS NOT NULL")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        scored = score_raw_readings(batch.withColumnRenamed("file_name", "source_file"), model)
+        sinks.append_once(out, batch_id, lambda: current.summarise(scored))
+
+    writer = readings.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return current.read_current(spark, out)
+
+
 def stream_scoring_to_table(
     spark: SparkSession, root: str, landing_dir: str, table: str, path: str, state_dir: str
 ) -> DataFrame:

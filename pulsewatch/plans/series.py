@@ -7,15 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.functions.times import parse_reading_time
 from pulsewatch.operators import autoencoder as ae
 from pulsewatch.operators import sequences
+from pulsewatch.operators.quantiles import exact_quantile
 from pulsewatch.operators.registry import promote, stage_holder
 from pulsewatch.operators.stored_models import load_model, store_model
 from pulsewatch.plans.common import materialize
+from pulsewatch.plans.readings import labelled_readings
 from pulsewatch.session import new_work_dir
 from pulsewatch.sources.tables import read_table
 
 AE_NAME = "autoencoder_series"
+DEVICE_AE_NAME = "autoencoder_devices"
 WINDOW = 10
 EPOCHS = 100
 LEARNING_RATE = 1e-3
@@ -140,10 +144,12 @@ def autoencoder_run_record(spark: SparkSession, root: str, registry: str | None
         windows.unpersist()
 
 
-def _store(spark: SparkSession, root: str, registry: str | None, windows: DataFrame, layers) -> tuple[int, str]:
+def _store(
+    spark: SparkSession, root: str, registry: str | None, windows: DataFrame, layers, name: str = AE_NAME
+) -> tuple[int, str]:
     """Store trained layers as the next version, with mean + 2 deviations of their errors as its threshold."""
     threshold = ae.reconstruct(windows, layers).agg(F.avg("error") + 2 * F.stddev_samp("error")).first()[0]
-    return store_model(spark, root, registry or new_work_dir(spark, "registry"), AE_NAME, ae.AutoencoderModel(layers, threshold))
+    return store_model(spark, root, registry or new_work_dir(spark, "registry"), name, ae.AutoencoderModel(layers, threshold))
 
 
 def autoencoder_promote_score_job(spark: SparkSession, root: str, registry: str | None = None) -> DataFrame:
@@ -224,6 +230,36 @@ def autoencoder_series_job(spark: SparkSession, root: str, registry: str | None
     )
 
 
+def device_autoencoder_job(spark: SparkSession, root: str, registry: str | None = None) -> DataFrame:
+    """Flag runs of ten readings that an autoencoder trained on all devices can't rebuild, to catch lasting faults without labels.
+
+    The series are calories per mile of each device in time order, divided by
+    the median of all devices.  Training starts from the stored first weights.
+    The model is stored with that median and its threshold, mean + 2
+    deviations of all windows' errors.
+    """
+    ratio = (F.col("signal_1") / F.col("signal_2")).alias("ratio")
+    place = F.struct(parse_reading_time("timestamp").alias("ts"), "row_id").alias("pos")
+    readings = labelled_readings(spark, root).where("signal_1 > 0 AND signal_2 > 0")
+    usable = materialize(spark, readings.select(F.col("device_id").alias("series_id"), place, ratio).where("pos.ts IS NOT NULL"), "ratios")
+    median = exact_quantile(usable, "ratio", 0.5)
+    windows = _training_windows(spark, root, usable.select("series_id", "pos", (F.col("ratio") / F.lit(median)).alias("value")))
+    try:
+        layers = stored_layers(spark, root, 1)
+        if not windows.isEmpty():
+            layers, _ = ae.train(windows, layers, epochs=EPOCHS, lr=LEARNING_RATE)
+        _, path = _store(spark, root, registry, windows, layers, DEVICE_AE_NAME)
+    finally:
+        windows.unpersist()
+    threshold = ae.AutoencoderModel.load(spark, path).threshold
+    scale = spark.createDataFrame([(median, threshold)], "median_ratio double, threshold double")
+    scale.write.mode("overwrite").parquet(os.path.join(path, "scale"))
+    scored = ae.reconstruct(windows, layers).withColumn("threshold", F.lit(threshold).cast("double"))
+    return scored.where("error > threshold").select(
+        "pos.row_id", F.col("end_pos.row_id").alias("end_row_id"), F.col("series_id").alias("device_id"), "error", "threshold"
+    )
+
+
 # Reference SQL (DuckDB) for planted spikes and windows; tests compare with it.
 SPIKED_POINTS_SQL = """
 SELECT p.series_id, p.pos, p.value + coalesce(o.delta, 0.0) AS value
