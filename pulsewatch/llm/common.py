@@ -9,6 +9,9 @@ from pulsewatch.plans.common import materialize
 
 BROADCAST_ROWS = 2_000_000
 
+#: Matches whose offsets are added up in one array before it joins the array of such arrays.
+SPAN_BLOCK = 128
+
 WORD = r"[^ \x09-\x0D]+"
 
 
@@ -43,7 +46,8 @@ def text_spans(text: Column, pattern: str) -> Column:
 
     Offsets count code points and ends are exclusive.  The pieces between the
     matches and the matches themselves alternate, so their lengths add up to
-    the offsets.  Null text has no matches.
+    the offsets.  They are added up block by block, as an array that grows by
+    single matches would be copied for each.  Null text has no matches.
     """
     text = F.coalesce(text, F.lit(""))
     pieces = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
@@ -59,7 +63,16 @@ def text_spans(text: Column, pattern: str) -> Column:
             F.when(value.isNull(), seen["spans"]).otherwise(F.concat(seen["spans"], F.array(span))).alias("spans"),
         )
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("pos"), empty.alias("spans")), step, lambda seen: seen["spans"])
+    def in_blocks(pieces: Column) -> Column:
+        def add_block(done: Column, number: Column) -> Column:
+            begin = F.struct(F.element_at(done, -1)["pos"].alias("pos"), empty.alias("spans"))
+            return F.concat(done, F.array(F.aggregate(F.slice(pieces, number * SPAN_BLOCK + 1, SPAN_BLOCK), begin, step)))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / SPAN_BLOCK).cast("int"))
+        start = F.array(F.struct(F.lit(0).alias("pos"), empty.alias("spans")))
+        return F.aggregate(numbers, start, add_block, lambda done: F.flatten(F.transform(done, lambda block: block["spans"])))
+
+    found = F.transform(F.array(pieces), in_blocks)[0]  # so the text is split once, not per block
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
 
 

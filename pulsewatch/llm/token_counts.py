@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "largest")
+#: White space as the split pattern counts it, in runs too long for its look-ahead.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -34,6 +37,21 @@ def _encoder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encode_text(text: str, encoder) -> list[int]:
+    """The token ids of ``text``, however long its runs of white space are.
+
+    The split pattern keeps a run as one piece, but for its last character if
+    text follows.  Long runs are cut there beforehand, which changes no token.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoder.encode_ordinary(text[at : run.start()])
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def line_ends(text: str) -> np.ndarray:
     """Exclusive ends of a text's lines, each with its line break."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -47,7 +65,7 @@ def section_counts(text: str, ends: np.ndarray, encoder, lengths: np.ndarray, ru
     if not text or not len(ends):
         return counts
     raw = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-    stop = np.cumsum(lengths[encoder.encode_ordinary(text)])
+    stop = np.cumsum(lengths[encode_text(text, encoder)])
     start = np.concatenate([[0], stop[:-1]])
     if len(raw) != len(text):  # bytes to characters: a character begins at every byte that continues none
         char = np.cumsum((raw & 0xC0) != 0x80)
@@ -85,7 +103,7 @@ def count_tokens(docs: DataFrame, ranks_file: str | None = None, ends: str | Non
         text = text or ""
         given = line_ends(text) if ends is None else np.asarray([] if stops is None else stops, dtype=np.int64)
         counts = section_counts(text, given, encoder, lengths, rule)
-        total = int(counts.sum()) if len(given) else len(encoder.encode_ordinary(text))
+        total = int(counts.sum()) if len(given) else len(encode_text(text, encoder))
         return total, counts if text or ends else []
 
     @F.pandas_udf("n_tokens long, section_tokens array<long>")
