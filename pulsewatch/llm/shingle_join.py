@@ -11,7 +11,7 @@ discarded, and only the rest is compared shingle by shingle.
 
 Links are wanted for their classes.  Every candidate first meets one pivot,
 which joins most of a class with few comparisons.  Documents that still share
-ranges across classes are multiplied out in blocks of bounded size, which
+rare ranges across classes are multiplied out in blocks of bounded size, which
 return only the links that join classes.
 """
 
@@ -175,6 +175,26 @@ def _meeting_often(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shared", shared).where(F.col("shared") >= F.col("bound") % 2**22).drop("shared")
 
 
+def _across_classes(rows: DataFrame) -> DataFrame:
+    """The ranges that documents of several classes have."""
+    of_key = Window.partitionBy("key")
+    several = rows.withColumn("low", F.min("class").over(of_key)).withColumn("high", F.max("class").over(of_key))
+    return several.where("low != high").drop("low", "high")
+
+
+def _rarest(rows: DataFrame) -> DataFrame:
+    """The least frequent ranges of every document, enough for partners to share one of them.
+
+    Partners share at least the number of ranges that ``bound`` tells.  So each
+    can leave out one range less than that, the most frequent first, and the
+    rarest that they share stays with both.  Ranges of widespread passages
+    mostly go, which would else tie all documents that quote them together.
+    """
+    held = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    place = F.row_number().over(Window.partitionBy("doc", "bound").orderBy(F.desc("held"), "key"))
+    return rows.withColumn("held", held).withColumn("place", place).where(F.col("place") >= F.col("bound") % 2**22).drop("held", "place")
+
+
 def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 4096, shingles: int = 1_500_000) -> DataFrame:
     """Links within families (``id, component``), from every pair of their blocks.
 
@@ -271,11 +291,8 @@ def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
 
     # Ranges that several classes share, of documents that have enough of them.
     classes = broadcast_if_small(materialize(spark, classes, "classes"))
-    of_key = Window.partitionBy("key")
-    placed = ranges.select("key", "doc", "bound").join(classes, "doc")
-    several = placed.withColumn("low", F.min("class").over(of_key)).withColumn("high", F.max("class").over(of_key))
-    opened = several.where("low != high").select("key", "doc", "bound")
-    near = materialize(spark, _meeting_often(opened).select("key", "doc"), "open-ranges")
+    opened = _meeting_often(_across_classes(ranges.select("key", "doc", "bound").join(classes, "doc")))
+    near = materialize(spark, _across_classes(_rarest(opened)).select("key", "doc"), "open-ranges")
     near = near.join(near.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc != pivot")
     families = connected_components(near.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
     links = links.union(joined).union(materialize(spark, _multiplied(families, sets, percent), "links"))
