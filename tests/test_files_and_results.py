@@ -1,13 +1,16 @@
 """Files written by name, their inventory, and results that readers always find whole."""
 
 import gzip
+import hashlib
 import json
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsewatch.plans import landing
+from pulsewatch.sources.landed import read_landed_lines, spread_lines
 from pulsewatch.sources.writers import write_json_by_batch, write_line_files
 from pulsewatch.streaming import sinks
 
@@ -28,6 +31,25 @@ def test_files_hold_their_lines_in_order(spark, tmp_dir):
     assert _lines(tmp_dir, "plain.txt") == ["", "b"] and _lines(tmp_dir, "empty.gz") == []
 
 
+def test_several_tasks_compress_one_file(spark, tmp_dir):
+    lines = spark.range(200_000).select(F.lit("one.gz").alias("file_name"), "id", F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    write_line_files(lines, tmp_dir, ["id"]).collect()
+    data, members = open(os.path.join(tmp_dir, "one.gz"), "rb").read(), 0
+    while data:
+        piece = zlib.decompressobj(31)
+        piece.decompress(data)
+        data, members = piece.unused_data, members + 1
+    assert members > 1
+    assert _lines(tmp_dir, "one.gz") == [hashlib.sha256(str(i).encode()).hexdigest() for i in range(200_000)]
+
+
+def test_lines_of_one_compressed_file_reach_several_tasks(spark, tmp_dir):
+    with gzip.open(os.path.join(tmp_dir, "one.gz"), "wt") as out:
+        out.writelines(f"{i}\n" for i in range(1000))
+    spread = spread_lines(read_landed_lines(spark, tmp_dir))
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1 and spread.count() == 1000
+
+
 def test_a_failed_task_leaves_no_file(spark, tmp_dir):
     lines = spark.range(20_000).select(F.lit("x.txt").alias("file_name"), F.when(F.col("id") < 19_999, "a").otherwise(F.raise_error(F.lit("lost"))).alias("line"), "id")
     with pytest.raises(Exception, match="lost"):
