@@ -110,3 +110,12 @@ def test_quantiles_match_numpy(spark):
     est = approx_quantile(df, "score", 0.995, 0.001)
     rank = int((values <= est).sum())
     assert abs(rank - math.ceil(0.995 * len(values))) <= max(1, 0.001 * len(values))
+
+
+def test_uneven_trees_and_missing_splits():
+    from pulsewatch.operators.iforest import _compile, _walk_tables, path_lengths
+
+    rows = [(0, 1, "a", 5.0, 9), (0, 2, None, None, 1), (0, 3, "b", None, 8), (0, 6, None, None, 1), (0, 7, "a", 7.0, 7), (0, 14, None, None, 1), (0, 15, None, None, 1)]
+    arrays = _compile(pd.DataFrame(rows, columns=["tree_id", "node_id", "feature", "split", "size"]), ["a", "b"])
+    assert path_lengths(arrays, np.array([[5.0, 0], [6, 0], [np.inf, 0], [-np.inf, 0]])).tolist() == [1, 3, 3, 1]
+    assert _walk_tables(arrays)[2][0, 8] == 1  # the first leaf's length, carried down to the last level
