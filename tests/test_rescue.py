@@ -40,3 +40,9 @@ def test_rescued_entries(spark):
     df = spark.createDataFrame([("a", '{"x":1,"signal_1":"bad"}'), ("b", "oops")], "file_name string, line string")
     got = sorted(tuple(r) for r in rescued_entries(df, READING_FIELDS).collect())
     assert got == [("a", "signal_1", '"bad"'), ("a", "x", "1"), ("b", "_line", "oops")]
+
+
+def test_a_line_is_parsed_once_for_all_fields(spark):
+    df = spark.createDataFrame([('{"device_id":7}',)], "line string")
+    plan = parse_json_lines(df, READING_FIELDS, rescue_col=None)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
