@@ -107,3 +107,12 @@ def test_running_totals_follow_the_table(spark, tmp_dir):
         spark.range(n).select(F.when(F.col("id") == 0, -1.0).otherwise(1.0).alias("prediction")).write.mode("append").parquet(scored)
         row = landing.running_totals(spark, scored, out, state).first()
     assert tuple(row) == (7, 2)
+
+
+def test_text_of_lines_is_taken_from_memory_as_it_is():
+    import pyarrow as pa
+
+    from pulsewatch.sources.writers import _text
+
+    lines = pa.array(["left out", "é", "", "two words", "left out too"])
+    assert bytes(_text(lines[1:4])) == "é\n\ntwo words\n".encode()
