@@ -117,3 +117,13 @@ def test_run_record_matches_the_stored_model(spark, sf0001, tmp_dir):
     assert (record.epochs, record.learning_rate, record.optimizer, record.windows) == (100, 0.001, "Adam", len(errors))
     assert record.losses_mean == pytest.approx(errors.mean()) and record.losses_std == pytest.approx(errors.std())
     assert record.threshold == pytest.approx(errors.mean() + 2 * errors.std())
+
+
+def test_ratio_forest_scores_every_row_once(spark, sf0001, tmp_dir, monkeypatch):
+    scored = []
+    score_column = forest.IsolationForestModel.score_column
+    monkeypatch.setattr(
+        forest.IsolationForestModel, "score_column", lambda model, *args: scored.append(tuple(model.feature_names)) or score_column(model, *args)
+    )
+    forest.ratio_forest_job(spark, sf0001, tmp_dir, num_trees=20).collect()
+    assert scored.count(("calories_per_step", "miles_per_step")) == 1
