@@ -11,8 +11,10 @@ discarded, and only the rest is compared shingle by shingle.
 
 Links are wanted for their classes.  Every candidate first meets one pivot,
 which joins most of a class with few comparisons.  Documents that still share
-rare ranges across classes are multiplied out in blocks of bounded size, which
-return only the links that join classes.
+rare ranges across classes compare outlines of their sets, a bit or two per
+shingle, which differ in no more places than the sets do.  Classes whose
+outlines are close enough form families, and these are multiplied out in blocks
+of bounded size, which return only the links that join classes.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ ROWS = "key long, doc long, bound int"
 NAMES = ["key", "doc", "bound"]
 #: Range keys keep 48 bits, the last one clear: they only propose pairs, and short keys take less space in shuffles.
 RANGE_BITS = np.uint64(2**48 - 2)
+#: Most bits in the outline of a set; outlines of very long texts tell less.
+OUTLINE_BITS = 2**13
+#: Rows that one call compares by outline.
+OUTLINE_ROWS = 50_000
 
 
 def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -195,28 +201,103 @@ def _rarest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("held", held).withColumn("place", place).where(F.col("place") >= F.col("bound") % 2**22).drop("held", "place")
 
 
+def outline(hashes: np.ndarray, size_class: int) -> bytes:
+    """One bit per ending of a hash: whether an odd number of ``hashes`` has it.
+
+    A shingle that only one of two sets has turns one bit, so outlines of the
+    same size class differ in at most as many bits as the sets do in shingles.
+    """
+    bits = min(SIZES[size_class + 1], OUTLINE_BITS)
+    endings = (hashes & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(endings, minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def close_classes(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Pairs of classes that join all those with sets which may be similar by their outlines.
+
+    ``rows`` (``meeting, n, class, outline``) have outlines of one length; only rows of the same meeting are compared.
+    """
+    rows = rows.sort_values(["meeting", "n"])
+    meeting, n = rows["meeting"].to_numpy(), rows["n"].to_numpy()
+    names, label = np.unique(rows["class"].to_numpy(), return_inverse=True)
+    outlines = np.frombuffer(b"".join(rows["outline"]), np.uint64).reshape(len(rows), -1)
+    joined, out = np.arange(len(names)), []
+    left, step = np.arange(len(rows) - 1), 1
+    while len(left):
+        # Sizes rise within a meeting, so a row without a partner at this distance has none further on.
+        right = left + step
+        left = left[(meeting[left] == meeting[right]) & (100 * n[left] >= percent * n[right])]
+        a = left[label[left] != label[left + step]]
+        b = a + step
+        differing = np.bitwise_count(outlines[a] ^ outlines[b]).sum(axis=1, dtype=np.int64)
+        close = (100 + percent) * differing <= (100 - percent) * (n[a] + n[b])
+        if close.any():
+            for x, y in np.unique(np.stack([label[a[close]], label[b[close]]], axis=1), axis=0):
+                x, y = joined[x], joined[y]
+                if x != y:
+                    out.append((int(names[x]), int(names[y])))
+                    joined[joined == y] = x
+            label = joined[label]
+        step += 1
+        left = left[left + step < len(rows)]
+    return out
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` (``doc, blocks``) once for every pair ``i, j`` of their group's blocks that holds the document's own."""
+    own, other = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    spread = rows.withColumn("own", own).withColumn("other", other)
+    return spread.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("blocks", "own", "other")
+
+
+def _families(near: DataFrame, sets: DataFrame, percent: int, block: int = 4096) -> DataFrame:
+    """``id, component`` of the documents of ``near`` (``key, doc, size_class, class``) that may have partners in other classes.
+
+    Documents with a common range meet, and their classes join if outlines are
+    close.  Ranges that the same documents have make one meeting.
+    """
+    spark = near.sparkSession
+    docs = near.select("doc", "size_class", "class").distinct()
+
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [outline(np.frombuffer(h.as_py(), np.uint64), c) for h, c in zip(batch["hashes"], batch["size_class"].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], names=[*batch.schema.names[:-1], "outline"])
+
+    outlines = sets.join(broadcast_if_small(materialize(spark, docs, "open-documents")), "doc").select("doc", "size_class", "class", "n", "hashes")
+    outlines = outlines.mapInArrow(outlined, "doc long, size_class int, class long, n long, outline binary")
+
+    same = [F.count(F.lit(1)).alias("held"), F.min("doc").alias("low"), F.max("doc").alias("high"), F.bit_xor(F.xxhash64("doc")).alias("mark")]
+    meetings = near.groupBy("key").agg(*same).groupBy("held", "low", "high", "mark").agg(F.min("key").alias("key"))
+    meetings = meetings.select("key", F.ceil(F.col("held") / block).cast("int").alias("blocks"))
+    rows = _dealt(near.select("key", "doc", "size_class").join(meetings, "key"))
+    rows = materialize(spark, rows.select("doc", "size_class", F.xxhash64("key", "i", "j").alias("meeting")), "meetings")
+    parts = rows.count() // OUTLINE_ROWS + 1
+
+    def compare(batch: pd.DataFrame) -> pd.DataFrame:
+        found = [pair for _, part in batch.groupby(batch["outline"].str.len()) for pair in close_classes(part, percent)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    met = rows.join(outlines, ["doc", "size_class"]).select(F.pmod("meeting", F.lit(parts)).alias("part"), "meeting", "n", "class", "outline")
+    joined = connected_components(met.groupBy("part").applyInPandas(compare, "a long, b long"))
+    return docs.select("doc", "class").distinct().join(joined, F.col("class") == F.col("id")).select(F.col("doc").alias("id"), "component")
+
+
 def _multiplied(families: DataFrame, sets: DataFrame, percent: int, block: int = 4096, shingles: int = 1_500_000) -> DataFrame:
     """Links within families (``id, component``), from every pair of their blocks.
 
     A block holds about ``block`` documents and ``shingles`` shingles at most,
     so long documents need no more memory than short ones.
     """
-    sized = families.join(sets.select(F.col("doc").alias("id"), "n"), "id")
+    members = families.select(F.col("id").alias("doc"), "component")
     needed = F.greatest(F.count(F.lit(1)) / block, F.sum("n") / shingles)
-    blocks = sized.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = (
-        families.join(blocks, "component")
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", other)
-        .select(F.col("id").alias("doc"), "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+    blocks = members.join(sets.select("doc", "n"), "doc").groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
 
     def multiply(batch: pd.DataFrame) -> pd.DataFrame:
         found = linking_pairs(batch["doc"].to_numpy(), [np.frombuffer(x, np.uint64) for x in batch["hashes"]], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    spread = materialize(families.sparkSession, spread, "family-blocks")
+    spread = materialize(families.sparkSession, _dealt(members.join(blocks, "component")), "family-blocks")
     return sets.drop("n").join(broadcast_if_small(spread), "doc").groupBy("component", "i", "j").applyInPandas(multiply, "a long, b long")
 
 
@@ -292,9 +373,9 @@ def place_classes(placed: DataFrame, percent: int = 80) -> DataFrame:
     # Ranges that several classes share, of documents that have enough of them.
     classes = broadcast_if_small(materialize(spark, classes, "classes"))
     opened = _meeting_often(_across_classes(ranges.select("key", "doc", "bound").join(classes, "doc")))
-    near = materialize(spark, _across_classes(_rarest(opened)).select("key", "doc"), "open-ranges")
-    near = near.join(near.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc != pivot")
-    families = connected_components(near.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
+    size_class = F.shiftright("bound", 22).alias("size_class")
+    near = materialize(spark, _across_classes(_rarest(opened)).select("key", "doc", size_class, "class"), "open-ranges")
+    families = materialize(spark, _families(near, sets, percent), "families")
     links = links.union(joined).union(materialize(spark, _multiplied(families, sets, percent), "links"))
     found = connected_components(links)
     sizes = whole.groupBy(F.col("doc").alias("id")).agg(F.max("n").alias("n"))
