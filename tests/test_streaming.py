@@ -85,3 +85,12 @@ def test_json_sink_roundtrip(spark, tmp_dir):
     landing.json_sink(spark, df.where("batch_id = 0"), tmp_dir)
     assert spark.read.json(tmp_dir).count() == 10
     assert all(n.startswith(("batch_id=", "_", ".")) for n in os.listdir(tmp_dir))
+
+
+def test_waiting_files_are_scored_side_by_side(spark, sf0001, tmp_dir):
+    land, path, state = (os.path.join(tmp_dir, p) for p in ("landing", "table", "state"))
+    for k in range(3):
+        _land(land, f"part-0000{k}.json.gz", _lines(k))
+    scored = landing.stream_scoring_to_table(spark, sf0001, land, "side_by_side_" + os.path.basename(tmp_dir).replace("-", "_"), path, state)
+    assert scored.count() == 60
+    assert [name for name in os.listdir(os.path.join(state, "checkpoint", "commits")) if name.isdigit()] == ["0"]
