@@ -7,9 +7,11 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch.operators.reasons import flag_reasons
 from pulsewatch.plans import forest, series
+from pulsewatch.plans.landing import stream_current_verdicts
 from pulsewatch.plans.readings import labelled_readings
 from pulsewatch.streaming import alerts, current, sinks
 
@@ -65,6 +67,24 @@ def test_current_verdicts_follow_the_last_file(spark, tmp_dir):
     assert found == {(1, "c", 8, 3, -1.0, 0.3, 1.0), (2, "c", None, 2, -1.0, None, None), (3, "b", 9, 1, 1.0, 0.2, 1.0)}
 
 
+def test_current_verdicts_parse_lines_on_all_cores(spark, sf0001, tmp_dir, monkeypatch):
+    plans, wait = [], StreamingQuery.awaitTermination
+
+    def wait_and_explain(query):
+        wait(query)
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_explain)
+    land, out, state = (os.path.join(tmp_dir, p) for p in ("landing", "out", "state"))
+    os.makedirs(land)
+    with open(f"{land}/a.json", "w") as file:  # made-up readings, one without an id
+        file.write('{"reading_id":1,"device_id":7}\n{"device_id":7}\n')
+    rows = stream_current_verdicts(spark, sf0001, land, out, state).collect()
+    assert [tuple(r) for r in rows] == [(1, "a.json", 7, 1, None, None, None)]
+    parsing, _, reading = plans[0].rpartition("Exchange")
+    assert "from_json(" in parsing and "from_json(" not in reading
+
+
 def test_reason_is_the_feature_whose_usual_value_lowers_the_score_most(spark, sf0001):
     model = forest.production_forest(spark, sf0001)
     names = model.feature_names
