@@ -72,6 +72,27 @@ def _most_used(docs: DataFrame, text: str, content, table_bytes: int) -> pa.Tabl
     return chosen.mapInArrow(encode, "word string, ids array<int>").toArrow().combine_chunks()
 
 
+def _look_up(words: pa.ListArray, table: pa.Table, content: str) -> pa.ListArray:
+    """The ids of every list of words: from ``table`` (``word, ids``), or encoded here for words it lacks."""
+    # Each distinct word of the batch is looked up once, then its ids go to all its positions.  The batch's words
+    # are the smaller side, so they are hashed, and only the ids they need are copied from the table.
+    coded = words.flatten().dictionary_encode()
+    at = np.full(len(coded.dictionary), -1)
+    ids, known = [pa.array([], IDS)], 0
+    for chunk in table.to_batches():
+        place = pc.index_in(chunk["word"].cast(coded.dictionary.type), value_set=coded.dictionary)
+        met = np.flatnonzero(place.is_valid().to_numpy(zero_copy_only=False))
+        at[place.drop_null().to_numpy()] = known + np.arange(len(met))
+        ids.append(chunk["ids"].take(pa.array(met)).cast(IDS))
+        known += len(met)
+    rare = at < 0
+    at[rare] = known + np.arange(rare.sum())
+    by_word = pa.concat_arrays([*ids, _encode_words(coded.dictionary.filter(pa.array(rare)), content)]).take(pa.array(at))
+    found = by_word.take(coded.indices)  # for every position of the batch
+    starts = pc.subtract(words.offsets, words.offsets[0])
+    return pa.ListArray.from_arrays(found.offsets.take(starts), found.flatten())
+
+
 def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:
     """``docs`` with ``ids array<int>``, the text's tokens as the tokenizers library gives them without special ones added.
 
@@ -90,17 +111,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
 
     @F.arrow_udf("array<int>")
     def look_up(words: pa.Array) -> pa.Array:
-        # Each distinct word of the batch is looked up once, then its ids go to all its positions.
-        coded = words.flatten().dictionary_encode()
-        known, ids = (pa.concat_arrays([pa.array([], kind), *table.value[name].cast(kind).chunks]) for name, kind in (("word", pa.string()), ("ids", IDS)))
-        place = pc.index_in(coded.dictionary, value_set=known)
-        rare = coded.dictionary.filter(place.is_null())
-        at = place.fill_null(0).to_numpy().astype(np.int64)
-        at[place.is_null().to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(rare))
-        by_word = pa.concat_arrays([ids, _encode_words(rare, shared.value)]).take(pa.array(at))
-        found = by_word.take(coded.indices)  # for every position of the batch
-        starts = pc.subtract(words.offsets, words.offsets[0])
-        return pa.ListArray.from_arrays(found.offsets.take(starts), found.flatten())
+        return _look_up(words, table.value, shared.value)
 
     rows = docs.drop("ids")
     return rows.select(*[F.col(f"`{name}`") for name in rows.columns], look_up(words_of(F.col(text))).alias("ids"))

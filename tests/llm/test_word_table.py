@@ -2,9 +2,10 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
-from pulsewatch.llm.word_table import decode, encode
+from pulsewatch.llm.word_table import IDS, _look_up, decode, encode, tokenizer_text
 
 TEXTS = [
     None, "", " \n\t\x0b\x0c ", "It's  DON'T we'll 'S", "<|endoftext|> x a<|startoftext|>b <|ENDOFTEXT|>",
@@ -52,3 +53,16 @@ def test_no_documents_and_unknown_ids(spark):
 def test_tokenizers_that_keep_white_space_are_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         encode(spark.createDataFrame([(1, "a")], "doc_id long, text string"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_looking_up_few_words_does_not_copy_the_table():
+    table = pa.table({"word": [f"word{i}" for i in range(200_000)], "ids": pa.array([[i] * 5 for i in range(200_000)], IDS)})
+    usual = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    try:
+        found = _look_up(pa.array([["word7", "word199999", "word7"], []]), table, tokenizer_text()).to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert found == [[7] * 5 + [199_999] * 5 + [7] * 5, []]
+    assert pool.max_memory() < table.nbytes / 4
