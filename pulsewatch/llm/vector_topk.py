@@ -2,9 +2,9 @@
 
 The index holds bounded blocks of vectors.  In a block every dimension has its
 vectors sorted by value and cut into segments with known least and largest
-value.  A query takes the segments of all dimensions by descending impact and
-narrows each vector's score bounds.  It stops when all but a few vectors
-provably miss the top k; only the rest is scored exactly.
+value.  Queries read the segments of all dimensions by descending impact, many
+queries at once, and narrow each vector's score bounds.  A query stops when all
+but a few vectors provably miss the top k; only the rest is scored exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pulsewatch.plans.common import materialize
 
 SEGMENTS = 8
+STEPS = 4  # in which a block's dimensions are read
+QUERIES_AT_ONCE = 128
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
@@ -53,41 +55,51 @@ class ImpactBlock:
         self.ids, self.matrix = ids, matrix
         order = np.argsort(matrix, axis=0, kind="stable")
         cuts = np.unique(np.linspace(0, len(ids), SEGMENTS + 1).astype(int))
-        self.members = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        columns = np.arange(matrix.shape[1])
-        self.low = np.array([matrix[m[0], columns] for m in self.members])
-        self.high = np.array([matrix[m[-1], columns] for m in self.members])
-
-    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors whose id is not ``own``."""
-        allowed = np.flatnonzero(self.ids != own)
-        if len(allowed) > 4 * k:
-            allowed = self._possible(query, allowed, k)
-        scores = self.matrix[allowed] @ query
-        best = np.lexsort((self.ids[allowed], -scores))[:k]
-        return self.ids[allowed[best]], scores[best]
-
-    def _possible(self, query: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-        """The vectors that may be among the top ``k`` when the proof for all others is complete."""
-        at_low, at_high = self.low * query, self.high * query
-        least, most = np.minimum(at_low, at_high), np.maximum(at_low, at_high)
-        # Until a segment is read, its vectors' values lie between their dimension's extremes.
-        floor, ceiling = least.min(0), most.max(0)
-        lower = np.full(len(self.ids), floor.sum())
-        upper = np.full(len(self.ids), ceiling.sum())
-        impact = np.maximum(ceiling - most, least - floor)  # what reading the segment tells about its vectors
-        by_impact = np.argsort(-impact, axis=None, kind="stable")
-        for done, flat in enumerate(by_impact, 1):
-            segment, d = divmod(int(flat), len(query))
-            members = self.members[segment][:, d]
-            lower[members] += least[segment, d] - floor[d]
-            upper[members] += most[segment, d] - ceiling[d]
-            if done % 64 == 0 or done == len(by_impact):
-                bar = np.partition(lower[allowed], -k)[-k]
-                left = allowed[upper[allowed] >= bar]
-                if len(left) <= 4 * k:
-                    return left
-        return left
+        # The middle and half the width of the segment that holds each value.
+        self.middle, self.reach = np.empty(matrix.shape), np.empty(matrix.shape)
+        for members in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)):
+            low, high = (np.take_along_axis(matrix, members[[end]], 0).astype(float) for end in (0, -1))
+            np.put_along_axis(self.middle, members, (low + high) / 2, 0)
+            np.put_along_axis(self.reach, members, (high - low) / 2, 0)
+        self.low, self.high = matrix.min(0).astype(float), matrix.max(0).astype(float)
+
+    def top(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the ``k`` best vectors whose id is not its ``own``."""
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            allowed = self.ids != own[some, None]
+            if len(self.ids) > 4 * k + 1:
+                allowed = self._possible(queries[some].astype(float), allowed, k)
+            for query, row in zip(queries[some], allowed, strict=True):
+                left = np.flatnonzero(row)
+                scores = self.matrix[left] @ query
+                if len(left) > k:  # ties with the last place stay until ids are compared
+                    kept = scores >= np.partition(scores, -k)[-k]
+                    left, scores = left[kept], scores[kept]
+                best = np.lexsort((self.ids[left], -scores))[:k]
+                yield self.ids[left[best]], scores[best]
+
+    def _possible(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
+        """For each query, the vectors that may be among the top ``k`` when the proof for all others is complete."""
+        size = np.abs(queries)
+        # Until a dimension is read, its values lie between its extremes.
+        middle, reach = queries * (self.low + self.high) / 2, size * (self.high - self.low) / 2
+        by_impact = np.argsort(-reach.sum(0), kind="stable")
+        rounding = 1e-12 * (np.abs(middle) + reach).sum(1, keepdims=True)
+        open_, known, spread = np.arange(len(queries)), np.zeros(allowed.shape), np.zeros(allowed.shape)
+        unread = by_impact
+        for dims in np.array_split(by_impact, STEPS):
+            unread = unread[len(dims) :]
+            known[open_] += queries[np.ix_(open_, dims)] @ self.middle[:, dims].T
+            spread[open_] += size[np.ix_(open_, dims)] @ self.reach[:, dims].T
+            # What is unread moves all vectors' bounds alike: apart by twice its reach.
+            lower = np.where(allowed[open_], known[open_] - spread[open_], -np.inf)
+            bar = np.partition(lower, -k, axis=1)[:, [-k]] - 2 * reach[np.ix_(open_, unread)].sum(1, keepdims=True) - rounding[open_]
+            allowed[open_] &= known[open_] + spread[open_] >= bar
+            open_ = open_[allowed[open_].sum(1) > 4 * k]
+            if not len(open_):
+                break
+        return allowed
 
 
 def top_inner_products(
@@ -119,7 +131,8 @@ def top_inner_products(
                 np.pad(np.frombuffer(data, np.int64).reshape(-1, own), ((0, 0), (0, width - own))),
             )
             block = ImpactBlock(*unpack(row.ids, row.matrix, row.width))
-            found = [(q, *block.top(v, q, k)) for q, v in zip(*unpack(row.q_ids, row.q_matrix, row.q_width), strict=True)]
+            own, queries = unpack(row.q_ids, row.q_matrix, row.q_width)
+            found = [(q, *best) for q, best in zip(own, block.top(queries, own, k), strict=True)]
             yield pd.DataFrame(
                 {
                     "query_id": np.repeat([q for q, _, _ in found], [len(ids) for _, ids, _ in found]),
